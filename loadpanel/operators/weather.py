@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadpanel.functions.columns import epoch_to_local, flag, title_case
+from loadpanel.functions.columns import epoch_to_local, flag
 
 MEASURES = {
     "temperature_c": "temperature_2m",
@@ -82,11 +82,12 @@ def weather_city(city: str = "city"):
     )
 
 
-def join_weather(fact: DataFrame, weather: DataFrame, raw_city_col: str = "city") -> DataFrame:
+def join_weather(fact: DataFrame, weather: DataFrame) -> DataFrame:
     """Attach each station-hour's weather; one output row per input row.
 
-    ``city`` is standardised by title case first.  Missing weather gives null
-    measures and ``is_raining`` false.
+    ``fact`` carries ``customer_id``, ``timestamp_hour`` and the station's
+    standardised ``city``.  Missing weather gives null measures and
+    ``is_raining`` false.
     """
     # Only the two weather cities can match, which bounds the broadcast side to
     # two cities times the hours of the study period whatever the fleet size.
@@ -96,11 +97,9 @@ def join_weather(fact: DataFrame, weather: DataFrame, raw_city_col: str = "city"
         *MEASURES,
         F.col("is_raining").alias("_rain"),
     )
-    std = fact.withColumn("city", title_case(F.col(raw_city_col))).withColumn(
-        "weather_city", weather_city("city")
-    )
+    keyed = fact.withColumn("weather_city", weather_city("city"))
     return (
-        std.join(F.broadcast(w), ["weather_city", "timestamp_hour"], "left")
+        keyed.join(F.broadcast(w), ["weather_city", "timestamp_hour"], "left")
         .withColumn("is_raining", F.coalesce(F.col("_rain"), F.lit(False)))
         .drop("_rain")
     )

@@ -149,5 +149,11 @@ class LoadStages:
 
     @cached_property
     def weather_joined(self) -> DataFrame:
-        base = self.hourly.select("customer_id", "timestamp_hour", "city")
+        """Weather of every hourly row, keyed by the station's standardised city.
+
+        The city is standardised once per station and joined to the hourly
+        rows on ``customer_id`` (a per-station dimension).
+        """
+        cities = self.categories.select("customer_id", "city")
+        base = self.hourly.select("customer_id", "timestamp_hour").join(cities, "customer_id", "left")
         return weather.join_weather(base, self.weather)

@@ -45,17 +45,19 @@ def station_from_path(path_col: str = "path"):
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: normalised slot labels and each label's minute offset."""
+    """One row per file: normalised slot labels and each label's minute offset.
+
+    Runs once per file, so the per-label lambdas here cost nothing per cell.
+    """
     header = lines.filter(F.col("line_no") == 2)
     cells = F.split(F.col("text"), ",")
-    labels = F.slice(cells, 2, F.greatest(F.size(cells) - 1, F.lit(0)))
-    normalised = F.transform(labels, lambda lab: time_label(lab))
-    return header.select(
+    raw = F.slice(cells, 2, F.greatest(F.size(cells) - 1, F.lit(0)))
+    parsed = header.select("path", F.transform(raw, lambda lab: time_label(lab)).alias("time_labels"))
+    return parsed.select(
         "path",
-        F.transform(
-            normalised,
-            lambda lab: F.struct(lab.alias("time_label"), label_minutes(lab).alias("minutes")),
-        ).alias("labels"),
+        "time_labels",
+        F.transform("time_labels", lambda lab: label_minutes(lab)).alias("minutes"),
+        F.size("time_labels").alias("n_labels"),
     )
 
 
@@ -83,28 +85,35 @@ def latest_day_lines(days: DataFrame) -> DataFrame:
 
 
 def explode_readings(winners: DataFrame, headers: DataFrame) -> DataFrame:
-    """Pair each cell with its file's header label: one row per station, date and label."""
-    joined = winners.join(headers, "path", "inner")
+    """Pair each cell with its file's header label: one row per station, date and label.
+
+    Labels, minute offsets and the line's cells (without the date) are zipped
+    into one array per line, cut to the header's length, and exploded, so a
+    generated row carries one slot and never the whole line.  Cells missing
+    from a short line come out null.
+    """
     cells = F.split(F.col("text"), ",")
-    slots = F.transform(
-        F.col("labels"),
-        lambda lab, i: F.struct(
-            (i + 1).alias("slot"),
-            lab["time_label"].alias("time_label"),
-            lab["minutes"].alias("minutes"),
-            F.try_element_at(cells, i + 2).alias("cell"),
-        ),
+    zipped = F.arrays_zip(
+        F.col("time_labels").alias("time_label"),
+        F.col("minutes").alias("minutes"),
+        F.slice(cells, 2, F.col("n_labels")).alias("cell"),
     )
-    exploded = joined.select(
-        "customer_id", "reading_date", "path",
+    joined = winners.join(headers, "path", "inner").filter(F.col("n_labels") > 0).select(
+        "customer_id",
+        "reading_date",
+        "path",
         ymd_date(F.col("reading_date")).alias("day"),
-        F.explode(slots).alias("s"),
+        zipped.alias("slots"),
+    )
+    exploded = joined.select(
+        "customer_id", "reading_date", "path", "day",
+        F.posexplode("slots").alias("pos", "s"),
     )
     load = to_number(F.col("s.cell"))
     return exploded.select(
         "customer_id",
         "reading_date",
-        F.col("s.slot").alias("slot"),
+        (F.col("pos") + 1).alias("slot"),
         F.col("s.time_label").alias("time_label"),
         date_plus_minutes(F.col("day"), F.col("s.minutes")).alias("ts"),
         load.alias("load_kwh"),
