@@ -132,13 +132,18 @@ class LoadStages:
 
     @cached_property
     def profile_slice(self) -> DataFrame:
-        """Observed, non-event, not imputed and not outlier clean rows."""
-        return self.clean.filter(
+        """Clean rows that are observed, not demand-response, not imputed and not outliers."""
+        return self.flagged.filter(
             F.col("load_kwh_clean").isNotNull()
             & ~F.col("load_flag_outlier")
             & ~F.col("imputed_ffill")
             & ~F.col("is_dr_event")
-        )
+        ).select("customer_id", "timestamp_hour", "load_kwh_clean")
+
+    @cached_property
+    def profile_calendar(self) -> DataFrame:
+        """The profile slice with calendar fields."""
+        return cleaning.calendar_fields(self.profile_slice, self.tables.holidays)
 
     @cached_property
     def observed_slice(self) -> DataFrame:
