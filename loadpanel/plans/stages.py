@@ -13,9 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadpanel.operators import cleaning, geo, ingest, weather
+from loadpanel.operators import cleaning, features, geo, ingest, weather
 from loadpanel.sources.meter_files import meter_readings
 from loadpanel.sources.tables import Tables
+from loadpanel.session import ensure_checkpoint_dir
 
 CLEAN_COLUMNS = ingest.HOURLY_COLUMNS + [
     "load_kwh_clean", "load_kwh_hourly_scaled", "partial_hour", "partial_hour_scaled",
@@ -25,6 +26,12 @@ CLEAN_COLUMNS = ingest.HOURLY_COLUMNS + [
 ]
 
 
+def save_stage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise a stage in the cluster's reliable checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 class LoadStages:
     """Lazy stage DataFrames of one data folder.
 
@@ -162,3 +169,65 @@ class LoadStages:
         cities = self.categories.select("customer_id", "city")
         base = self.hourly.select("customer_id", "timestamp_hour").join(cities, "customer_id", "left")
         return weather.join_weather(base, self.weather)
+
+    # ---- features -----------------------------------------------------
+    @cached_property
+    def modelling(self) -> DataFrame:
+        """Non-event hours with a clean load and the capped target."""
+        return features.modelling_rows(self.filled)
+
+    @cached_property
+    def windowed(self) -> DataFrame:
+        """Modelling rows with lags and rolling statistics (one sort per station)."""
+        return features.lag_and_rolling(self.modelling)
+
+    @cached_property
+    def windowed_saved(self) -> DataFrame:
+        """The windowed modelling rows written once to the checkpoint folder.
+
+        Feature assembly reads this stage several times (rows, station set,
+        codes, scaling bounds); saving it cuts the lineage so the raw files
+        are parsed once, and the saved copy survives the loss of executors.
+        """
+        cols = ["customer_id", "timestamp_hour", "target", *features.LAG_COLUMNS, *features.ROLL_COLUMNS]
+        return save_stage(self.spark, self.windowed.select(*cols))
+
+    @cached_property
+    def model_stations(self) -> DataFrame:
+        """Stations with at least one modelling row, with standardised categories and capacity."""
+        ids = self.windowed_saved.select("customer_id").distinct()
+        return ids.join(self.categories, "customer_id", "left").join(
+            self.metadata.select("customer_id", "contract_power_kw", "total_quantity"), "customer_id", "left"
+        )
+
+    @cached_property
+    def codes(self) -> DataFrame:
+        return features.category_codes(self.model_stations)
+
+    @cached_property
+    def norms(self) -> DataFrame:
+        return features.min_max(self.model_stations)
+
+    @cached_property
+    def feature_rows(self) -> DataFrame:
+        """Every modelling row with all 36 inputs (nulls kept)."""
+        lagged = self.windowed_saved
+        cal = features.cyclical_features(cleaning.calendar_fields(lagged, self.tables.holidays))
+        station = self.model_stations.select("customer_id", "city").join(
+            self.codes, "customer_id"
+        ).join(self.norms, "customer_id")
+        with_station = cal.join(station, "customer_id", "left")
+        with_weather = weather.join_weather(with_station, self.weather)
+        return features.derived_features(with_weather)
+
+    @cached_property
+    def feature_table(self) -> DataFrame:
+        """The 40-column feature table: keys, target, year and the 36 inputs, complete rows only."""
+        return self.feature_rows.select(*features.FEATURE_TABLE_COLUMNS).dropna()
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        """Modelling rows whose weekly lag exists, with their train/test split."""
+        return self.windowed.filter(F.col("load_lag_168h").isNotNull()).withColumn(
+            "split", features.time_split(self.windowed)
+        )
