@@ -228,6 +228,6 @@ class LoadStages:
     @cached_property
     def complete(self) -> DataFrame:
         """Modelling rows whose weekly lag exists, with their train/test split."""
-        return self.windowed.filter(F.col("load_lag_168h").isNotNull()).withColumn(
-            "split", features.time_split(self.windowed)
+        return self.windowed_saved.filter(F.col("load_lag_168h").isNotNull()).withColumn(
+            "split", features.time_split(self.windowed_saved)
         )
