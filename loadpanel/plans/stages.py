@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadpanel.operators import cleaning, features, geo, ingest, weather
 from loadpanel.sources.meter_files import meter_readings
 from loadpanel.sources.tables import Tables
-from loadpanel.session import ensure_checkpoint_dir
+from loadpanel.session import scratch_dir
 
 CLEAN_COLUMNS = ingest.HOURLY_COLUMNS + [
     "load_kwh_clean", "load_kwh_hourly_scaled", "partial_hour", "partial_hour_scaled",
@@ -26,10 +26,17 @@ CLEAN_COLUMNS = ingest.HOURLY_COLUMNS + [
 ]
 
 
-def save_stage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise a stage in the cluster's reliable checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+def save_stage(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a stage as Parquet under the cluster's checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` (a lost executor re-reads the
+    saved files instead of recomputing the stage), but the saved copy is
+    columnar: later scans read only the columns they use and push filters
+    into the reader.
+    """
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 class LoadStages:
@@ -73,7 +80,13 @@ class LoadStages:
 
     @cached_property
     def reading_hours(self) -> DataFrame:
-        return ingest.reading_hours(self.readings)
+        """Readings rolled up per station-hour, saved once to the checkpoint folder.
+
+        The hourly table, the station summary and everything downstream read
+        this rollup; saving it means the meter files are parsed once per job
+        and a lost executor re-reads saved hours instead of re-parsing files.
+        """
+        return save_stage(self.spark, ingest.reading_hours(self.readings), "reading-hours")
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -134,7 +147,9 @@ class LoadStages:
     def clean(self) -> DataFrame:
         """The 39-column clean hourly table."""
         withcal = cleaning.calendar_fields(self.flagged, self.tables.holidays)
-        std = cleaning.standardise_categories(withcal)
+        # Categories are standardised once per station and joined back, instead of
+        # re-casing the same text on every hourly row.
+        std = withcal.drop(*cleaning.CATEGORY_COLUMNS).join(self.categories, "customer_id", "left")
         return std.withColumn("exclude_from_baseline", F.col("is_dr_event")).select(*CLEAN_COLUMNS)
 
     @cached_property
@@ -190,7 +205,7 @@ class LoadStages:
         are parsed once, and the saved copy survives the loss of executors.
         """
         cols = ["customer_id", "timestamp_hour", "target", *features.LAG_COLUMNS, *features.ROLL_COLUMNS]
-        return save_stage(self.spark, self.windowed.select(*cols))
+        return save_stage(self.spark, self.windowed.select(*cols), "windowed")
 
     @cached_property
     def model_stations(self) -> DataFrame:
