@@ -92,6 +92,17 @@ def dr_event_hours(dr_records: DataFrame) -> DataFrame:
     )
 
 
+def exact_sum(x):
+    """Sum of metered decimals, computed exactly and returned as a double.
+
+    Quarter-hour cells are short decimals; adding them as doubles makes the
+    last bits depend on the order Spark happens to combine partial sums, which
+    can move an hourly load across a class edge such as 0.1 or 5 kWh.  Summing
+    as DECIMAL(38, 10) is exact and order-independent.
+    """
+    return F.sum(x.cast("decimal(38,10)")).cast("double")
+
+
 def reading_hours(readings: DataFrame) -> DataFrame:
     """Readings rolled up per station and hour (the hour is null for readings without a time).
 
@@ -103,7 +114,7 @@ def reading_hours(readings: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("load_kwh").alias("observed"),
-        F.sum("load_kwh").alias("load_sum"),
+        exact_sum(F.col("load_kwh")).alias("load_sum"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

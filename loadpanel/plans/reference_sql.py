@@ -90,7 +90,7 @@ HOURLY_CTE = f"""
 {EVENTS_CTE},
 hourly AS (
   SELECT r.customer_id, date_trunc('hour', r.ts) AS timestamp_hour,
-    sum(r.load_kwh) AS load_kwh_hourly, CAST(count(r.load_kwh) AS INTEGER) AS observed_quarters,
+    CAST(sum(CAST(r.load_kwh AS DECIMAL(38, 10))) AS DOUBLE) AS load_kwh_hourly, CAST(count(r.load_kwh) AS INTEGER) AS observed_quarters,
     CAST(greatest(4 - count(r.load_kwh), 0) AS INTEGER) AS missing_quarters
   FROM readings r WHERE r.ts IS NOT NULL GROUP BY 1, 2
 ),
@@ -204,3 +204,172 @@ REFERENCE_SQL = {
     "weather_hourly": WEATHER_HOURLY_SQL,
     "classification_metrics": CLASSIFICATION_METRICS_SQL,
 }
+
+# The cleaning chain: summary, quality gate, period trim, gap fill, clamp, outlier flags.
+CLEAN_CTE = f"""
+{HOURLY_CTE.strip()},
+summary AS (
+  SELECT r.customer_id, count(*) - count(r.load_kwh) AS missing_rows,
+         min(r.ts) AS start_timestamp, max(r.ts) AS end_timestamp
+  FROM readings r WHERE r.customer_id IN (SELECT customer_id FROM meta) GROUP BY r.customer_id
+),
+gate0 AS (
+  SELECT customer_id, missing_rows, start_timestamp, end_timestamp,
+    CAST(floor(epoch(end_timestamp - start_timestamp) / 86400) AS BIGINT) + 1 AS active_days
+  FROM summary
+),
+gate AS (
+  SELECT customer_id, active_days,
+    CASE WHEN active_days IS NOT NULL
+      THEN least(greatest((missing_rows / 4.0) / (active_days * 24.0), 0.0), 1.0) END AS in_period_missing_ratio
+  FROM gate0
+),
+trimmed AS (
+  SELECT h.* FROM hourly_load h JOIN gate g ON h.customer_id = g.customer_id
+  JOIN summary s ON h.customer_id = s.customer_id
+  WHERE coalesce(g.in_period_missing_ratio < 0.7, false)
+    AND h.timestamp_hour >= s.start_timestamp AND h.timestamp_hour <= s.end_timestamp
+),
+filled0 AS (
+  SELECT *, last_value(load_kwh_hourly IGNORE NULLS) OVER (
+      PARTITION BY customer_id ORDER BY timestamp_hour ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS prev
+  FROM trimmed
+),
+filled AS (
+  SELECT *,
+    CASE WHEN load_kwh_hourly IS NULL THEN prev ELSE load_kwh_hourly END AS f,
+    load_kwh_hourly IS NULL AND prev IS NOT NULL AS imputed_ffill
+  FROM filled0
+),
+clean AS (
+  SELECT customer_id, timestamp_hour, is_dr_event, imputed_ffill,
+    CASE WHEN f < 0 THEN 0.0 ELSE f END AS load_kwh_clean, coalesce(f < 0, false) AS load_flag_negative_corrected
+  FROM filled
+),
+stats AS (
+  SELECT *,
+    avg(CASE WHEN NOT is_dr_event AND NOT imputed_ffill THEN load_kwh_clean END) OVER w AS station_mean,
+    stddev_samp(CASE WHEN NOT is_dr_event AND NOT imputed_ffill THEN load_kwh_clean END) OVER w AS station_std,
+    quantile_cont(CASE WHEN NOT is_dr_event AND NOT imputed_ffill THEN load_kwh_clean END, 0.25) OVER w AS station_q25,
+    quantile_cont(CASE WHEN NOT is_dr_event AND NOT imputed_ffill THEN load_kwh_clean END, 0.75) OVER w AS station_q75
+  FROM clean WINDOW w AS (PARTITION BY customer_id)
+),
+flagged AS (
+  SELECT *,
+    coalesce(abs(load_kwh_clean - station_mean) > 4 * station_std, false) AS load_flag_outlier_zscore,
+    coalesce(load_kwh_clean > station_q75 + 1.5 * (station_q75 - station_q25), false) AS load_flag_outlier_iqr
+  FROM stats
+),
+profile AS (
+  SELECT * FROM flagged
+  WHERE load_kwh_clean IS NOT NULL AND NOT is_dr_event AND NOT imputed_ffill
+    AND NOT (load_flag_outlier_zscore OR load_flag_outlier_iqr)
+)"""
+
+# Modelling rows, capped target, lags and rolling statistics.
+FEATURE_CTE = f"""
+{CLEAN_CTE.strip()},
+kept AS (
+  SELECT customer_id, timestamp_hour, load_kwh_clean,
+    quantile_cont(load_kwh_clean, 0.995) OVER (PARTITION BY customer_id) AS cap
+  FROM clean WHERE load_kwh_clean IS NOT NULL AND NOT is_dr_event
+),
+modelling AS (
+  SELECT customer_id, timestamp_hour, least(load_kwh_clean, cap) AS target, cap, load_kwh_clean > cap AS capped
+  FROM kept
+),
+lagged AS (
+  SELECT customer_id, timestamp_hour, target,
+    lag(target, 1) OVER w AS load_lag_1h, lag(target, 2) OVER w AS load_lag_2h,
+    lag(target, 3) OVER w AS load_lag_3h, lag(target, 24) OVER w AS load_lag_24h,
+    lag(target, 168) OVER w AS load_lag_168h
+  FROM modelling WINDOW w AS (PARTITION BY customer_id ORDER BY timestamp_hour)
+),
+split AS (
+  SELECT *, CASE WHEN timestamp_hour < TIMESTAMP '2022-07-01 00:00:00' THEN 'train' ELSE 'test' END AS split
+  FROM lagged WHERE load_lag_168h IS NOT NULL
+)"""
+
+STATION_QUALITY_GATE_SQL = f"""WITH {CLEAN_CTE.strip()}
+SELECT customer_id, active_days, in_period_missing_ratio,
+  coalesce(in_period_missing_ratio < 0.7, false) AS usable, coalesce(active_days < 180, false) AS short_window
+FROM gate"""
+
+GAP_FILL_AND_CLAMP_SQL = f"""WITH {CLEAN_CTE.strip()}
+SELECT customer_id, timestamp_hour, load_kwh_clean, imputed_ffill, load_flag_negative_corrected FROM clean"""
+
+OUTLIER_FLAGS_SQL = f"""WITH {CLEAN_CTE.strip()}
+SELECT customer_id, timestamp_hour, load_kwh_clean, station_mean, station_std, station_q25, station_q75,
+  load_flag_outlier_zscore, load_flag_outlier_iqr, load_flag_outlier_zscore OR load_flag_outlier_iqr AS load_flag_outlier
+FROM flagged"""
+
+MEAN_CLEAN_LOAD_BY_HOUR_SQL = f"""WITH {CLEAN_CTE.strip()}
+SELECT CAST(hour(timestamp_hour) AS INTEGER) AS hour, avg(load_kwh_clean) AS mean_load_kwh, count(*) AS rows
+FROM profile GROUP BY 1"""
+
+MODELLING_ROWS_CAPPED_SQL = f"""WITH {FEATURE_CTE.strip()}
+SELECT customer_id, timestamp_hour, target, cap, capped FROM modelling"""
+
+LAG_FEATURES_SQL = f"""WITH {FEATURE_CTE.strip()}
+SELECT * FROM lagged"""
+
+TIME_SPLIT_SHARES_SQL = f"""WITH {FEATURE_CTE.strip()}
+SELECT split, count(*) AS rows, count(DISTINCT customer_id) AS stations,
+  count(*) / (SELECT count(*) FROM split) AS share
+FROM split GROUP BY split"""
+
+PERSISTENCE_BASELINE_SQL = f"""WITH {FEATURE_CTE.strip()}
+SELECT 'persistence_24h' AS model, count(*) AS n, avg(abs(target - load_lag_24h)) AS mae,
+  sqrt(avg((target - load_lag_24h) ^ 2)) AS rmse,
+  100 * avg(CASE WHEN target > 0 THEN abs(target - load_lag_24h) / target END) AS mape_pct,
+  CASE WHEN var_pop(target) <> 0 THEN 1 - avg((target - load_lag_24h) ^ 2) / var_pop(target) END AS r2
+FROM split WHERE split = 'test'"""
+
+STATION_HOUR_MEAN_BASELINE_SQL = f"""WITH {FEATURE_CTE.strip()},
+means AS (SELECT customer_id, hour(timestamp_hour) AS h, avg(target) AS m FROM split WHERE split = 'train' GROUP BY 1, 2),
+pred AS (
+  SELECT t.target AS actual,
+    coalesce(m.m, (SELECT avg(target) FROM split WHERE split = 'train')) AS predicted
+  FROM split t LEFT JOIN means m ON t.customer_id = m.customer_id AND hour(t.timestamp_hour) = m.h
+  WHERE t.split = 'test'
+)
+SELECT 'station_hour_mean' AS model, count(*) AS n, avg(abs(actual - predicted)) AS mae,
+  sqrt(avg((actual - predicted) ^ 2)) AS rmse,
+  100 * avg(CASE WHEN actual > 0 THEN abs(actual - predicted) / actual END) AS mape_pct,
+  CASE WHEN var_pop(actual) <> 0 THEN 1 - avg((actual - predicted) ^ 2) / var_pop(actual) END AS r2
+FROM pred"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {FEATURE_CTE.strip()},
+lv AS (
+  SELECT CASE WHEN target < 0 THEN -1 WHEN target < 0.1 THEN 0 WHEN target < 5 THEN 1
+              WHEN target < 20 THEN 2 ELSE 3 END AS level
+  FROM split WHERE split = 'train'
+)
+SELECT level, count(*) AS rows, (SELECT count(*) FROM lv) / (4.0 * count(*)) AS weight FROM lv GROUP BY level"""
+
+REFERENCE_SQL.update({
+    "station_quality_gate": STATION_QUALITY_GATE_SQL,
+    "gap_fill_and_clamp": GAP_FILL_AND_CLAMP_SQL,
+    "outlier_flags": OUTLIER_FLAGS_SQL,
+    "mean_clean_load_by_hour": MEAN_CLEAN_LOAD_BY_HOUR_SQL,
+    "modelling_rows_capped": MODELLING_ROWS_CAPPED_SQL,
+    "lag_features": LAG_FEATURES_SQL,
+    "time_split_shares": TIME_SPLIT_SHARES_SQL,
+    "persistence_baseline": PERSISTENCE_BASELINE_SQL,
+    "station_hour_mean_baseline": STATION_HOUR_MEAN_BASELINE_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
+})
+
+ROLLING_FEATURES_SQL = f"""WITH {FEATURE_CTE.strip()}
+SELECT customer_id, timestamp_hour,
+  avg(target) OVER w6 AS load_roll_mean_6h, stddev_samp(target) OVER w6 AS load_roll_std_6h,
+  avg(target) OVER w12 AS load_roll_mean_12h, stddev_samp(target) OVER w12 AS load_roll_std_12h,
+  avg(target) OVER w24 AS load_roll_mean_24h, stddev_samp(target) OVER w24 AS load_roll_std_24h,
+  avg(target) OVER w168 AS load_roll_mean_7d, stddev_samp(target) OVER w168 AS load_roll_std_7d
+FROM modelling
+WINDOW w6 AS (PARTITION BY customer_id ORDER BY timestamp_hour ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
+       w12 AS (PARTITION BY customer_id ORDER BY timestamp_hour ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING),
+       w24 AS (PARTITION BY customer_id ORDER BY timestamp_hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING),
+       w168 AS (PARTITION BY customer_id ORDER BY timestamp_hour ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)"""
+
+REFERENCE_SQL["rolling_features"] = ROLLING_FEATURES_SQL

@@ -24,10 +24,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
@@ -35,11 +33,21 @@ def _norm(v):
     return v
 
 
+def _key(t):
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in t)
+
+
 def normalise(rows, cols: list[str]) -> list[tuple]:
-    out = []
-    for r in rows:
-        out.append(tuple(_norm(r[i] if isinstance(r, tuple) else r[c]) for i, c in enumerate(cols)))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    out = [tuple(_norm(r[i]) for i in range(len(cols))) for r in rows]
+    return sorted(out, key=_key)
+
+
+def _close(x, y, tol):
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(x))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(spark_df, data_dir: str, sql: str, float_tol: float = 1e-6) -> None:
@@ -50,7 +58,4 @@ def assert_same(spark_df, data_dir: str, sql: str, float_tol: float = 1e-6) -> N
     assert len(e) == len(g), f"row counts differ: duckdb {len(e)} spark {len(g)}"
     for a, b in zip(e, g):
         for x, y, c in zip(a, b, cols):
-            if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= float_tol * max(1.0, abs(x)), f"{c}: {x} != {y} in {a} vs {b}"
-            else:
-                assert x == y, f"{c}: {x!r} != {y!r} in {a} vs {b}"
+            assert _close(x, y, float_tol), f"{c}: {x!r} != {y!r} in {a} vs {b}"

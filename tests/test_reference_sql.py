@@ -1,6 +1,6 @@
 import pytest
 
-from loadpanel.plans import forecasts, ingestion
+from loadpanel.plans import cleaning, features, forecasts, ingestion, modelling, profiling
 from loadpanel.plans.reference_sql import REFERENCE_SQL
 from sql_compare import assert_same
 
@@ -13,6 +13,17 @@ QUERIES = {
     "effective_forecasts": forecasts.effective_forecasts,
     "forecast_metrics": forecasts.forecast_metrics,
     "classification_metrics": forecasts.classification_metrics,
+    "station_quality_gate": cleaning.station_quality_gate,
+    "gap_fill_and_clamp": cleaning.gap_fill_and_clamp,
+    "outlier_flags": cleaning.outlier_flags,
+    "mean_clean_load_by_hour": profiling.mean_clean_load_by_hour,
+    "modelling_rows_capped": features.modelling_rows_capped,
+    "lag_features": features.lag_features,
+    "rolling_features": features.rolling_features,
+    "time_split_shares": features.time_split_shares,
+    "persistence_baseline": modelling.persistence_baseline,
+    "station_hour_mean_baseline": modelling.station_hour_mean_baseline,
+    "class_weights": modelling.class_weights,
 }
 
 
