@@ -191,11 +191,17 @@ def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int = 50) ->
     bounds = df.agg(
         F.min(value).alias("_min"), F.max(value).alias("_max"), F.count(value).alias("_n")
     ).withColumn("_w", (F.col("_max") - F.col("_min")) / F.lit(float(bins)))
-    binned = with_scalars(df.select(value).filter(F.col(value).isNotNull()), bounds).select(
-        F.when(
-            F.col("_w") > 0,
-            F.least(F.floor((F.col(value) - F.col("_min")) / F.col("_w")).cast("int") + 1, F.lit(bins)),
-        ).otherwise(1).alias("bin")
+    x = F.col(value)
+
+    def lower(b):
+        return F.col("_min") + (b - 1) * F.col("_w")
+
+    # First guess by division, then corrected against the bin edges computed
+    # exactly as they are reported, so a value on an edge opens the next bin.
+    guess = F.floor((x - F.col("_min")) / F.col("_w")).cast("int") + 1
+    fixed = F.when(x < lower(guess), guess - 1).when(x >= lower(guess + 1), guess + 1).otherwise(guess)
+    binned = with_scalars(df.select(value).filter(x.isNotNull()), bounds).select(
+        F.when(F.col("_w") > 0, F.least(F.greatest(fixed, F.lit(1)), F.lit(bins))).otherwise(1).alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     grid = with_scalars(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), bounds)
