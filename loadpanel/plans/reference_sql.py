@@ -373,3 +373,58 @@ WINDOW w6 AS (PARTITION BY customer_id ORDER BY timestamp_hour ROWS BETWEEN 6 PR
        w168 AS (PARTITION BY customer_id ORDER BY timestamp_hour ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)"""
 
 REFERENCE_SQL["rolling_features"] = ROLLING_FEATURES_SQL
+
+WEATHER_CTE = f"""
+wx AS ({WEATHER_HOURLY_SQL.replace("WITH latest AS", "WITH latest AS", 1)})"""
+
+WEATHER_DAILY_SQL = f"""WITH {WEATHER_CTE.strip()}
+SELECT city, CAST(timestamp_hour AS DATE) AS day, avg(temperature_c) AS mean_temperature_c,
+  avg(wind_speed_kmh) AS mean_wind_speed_kmh, avg(humidity_pct) AS mean_humidity_pct,
+  avg(cloud_cover_pct) AS mean_cloud_cover_pct, count(*) AS hours
+FROM wx GROUP BY 1, 2"""
+
+WEATHER_MONTHLY_PRECIPITATION_SQL = f"""WITH {WEATHER_CTE.strip()}
+SELECT city, last_day(CAST(timestamp_hour AS DATE)) AS month_end, coalesce(sum(precipitation_mm), 0.0) AS precipitation_mm
+FROM wx GROUP BY 1, 2"""
+
+LOAD_DISTRIBUTION_SQL = f"""WITH {HOURLY_CTE.strip()},
+obs AS (SELECT * FROM hourly_load WHERE load_kwh_hourly IS NOT NULL AND NOT is_dr_event),
+st AS (SELECT customer_id, avg(load_kwh_hourly) AS m FROM obs GROUP BY 1)
+SELECT count(*) AS rows,
+  quantile_cont(load_kwh_hourly, 0.10) AS p10, quantile_cont(load_kwh_hourly, 0.25) AS p25,
+  quantile_cont(load_kwh_hourly, 0.50) AS p50, quantile_cont(load_kwh_hourly, 0.75) AS p75,
+  quantile_cont(load_kwh_hourly, 0.90) AS p90, quantile_cont(load_kwh_hourly, 0.95) AS p95,
+  quantile_cont(load_kwh_hourly, 0.99) AS p99,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE load_kwh_hourly = 0) / count(*) END AS zero_share,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE load_kwh_hourly < 0) END AS negative_count,
+  (SELECT quantile_cont(m, 0.95) FROM st) AS p95_station_mean
+FROM obs"""
+
+DR_TIMING_SQL = f"""WITH {HOURLY_CTE.strip()},
+dr AS (SELECT * FROM hourly_load WHERE is_dr_event AND load_kwh_hourly IS NOT NULL)
+SELECT 'hour' AS dimension, CAST(hour(timestamp_hour) AS VARCHAR) AS value, count(*) AS rows FROM dr GROUP BY 1, 2
+UNION ALL
+SELECT 'year_month', strftime(timestamp_hour, '%Y-%m'), count(*) FROM dr GROUP BY 1, 2"""
+
+GEOCODE_STATIONS_SQL = f"""WITH {STATIONS_CTE.strip()},
+gz AS (SELECT lower(trim(query)) AS k, arg_min(lat, query) AS lat, arg_min(lon, query) AS lon FROM gazetteer GROUP BY 1),
+j AS (
+  SELECT m.customer_id, m.address, m.city, m.province, a.lat AS alat, a.lon AS alon, c.lat AS clat, c.lon AS clon
+  FROM meta m
+  LEFT JOIN gz a ON lower(trim(m.address)) = a.k
+  LEFT JOIN gz c ON m.city IS NOT NULL AND m.province IS NOT NULL
+                 AND lower(trim(m.city || ', ' || m.province || ', South Korea')) = c.k
+)
+SELECT customer_id, address, city, province,
+  CASE WHEN alat IS NOT NULL THEN alat ELSE clat END AS lat,
+  CASE WHEN alat IS NOT NULL THEN alon ELSE clon END AS lon,
+  CASE WHEN alat IS NOT NULL THEN 'ok' WHEN clat IS NOT NULL THEN 'fallback_city' ELSE 'failed' END AS geocode_status
+FROM j"""
+
+REFERENCE_SQL.update({
+    "weather_daily": WEATHER_DAILY_SQL,
+    "weather_monthly_precipitation": WEATHER_MONTHLY_PRECIPITATION_SQL,
+    "load_distribution": LOAD_DISTRIBUTION_SQL,
+    "dr_timing": DR_TIMING_SQL,
+    "geocode_stations": GEOCODE_STATIONS_SQL,
+})
