@@ -53,13 +53,18 @@ def quality_gate(summary: DataFrame, threshold: float = 0.70, short_days: int =
 
 
 def trim_active_period(
-    hourly: DataFrame, gate: DataFrame, summary: DataFrame, exclude: tuple[int, ...] = ()
+    hourly: DataFrame,
+    gate: DataFrame,
+    summary: DataFrame,
+    exclude: tuple[int, ...] = (),
+    broadcast_bounds: bool = False,
 ) -> DataFrame:
     """Keep rows of usable, not excluded stations inside each station's active period.
 
     The hour start itself is compared with the first and last reading time.
     Adds ``in_period`` before filtering so a caller can count what was cut
-    (see :func:`period_report`).
+    (see :func:`period_report`).  ``broadcast_bounds`` is for callers that
+    know the per-station bounds table is small (one row per station).
     """
     bounds = (
         gate.filter(F.col("usable"))
@@ -68,7 +73,7 @@ def trim_active_period(
     )
     if exclude:
         bounds = bounds.filter(~F.col("customer_id").isin(*exclude))
-    joined = hourly.join(bounds, "customer_id", "inner")
+    joined = hourly.join(F.broadcast(bounds) if broadcast_bounds else bounds, "customer_id", "inner")
     return joined.withColumn(
         "in_period",
         flag(

@@ -61,6 +61,40 @@ class LoadStages:
         self.short_days = short_days
         self.exclude = tuple(exclude)
 
+    # ---- size-checked broadcasts ---------------------------------------
+    @cached_property
+    def station_bound(self) -> int:
+        """Upper bound on the rows of any per-station table: the participant export's row count.
+
+        A Parquet ``count()`` is answered from file footers, so the check costs
+        no scan of the data.
+        """
+        return self.tables.participants.count()
+
+    @cached_property
+    def event_bound(self) -> int:
+        """Upper bound on demand-response station-hours: the sheet record count."""
+        return self.tables.dr_records.count()
+
+    def _fits(self, rows: int, row_bytes: int) -> bool:
+        limit = self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        try:
+            limit_bytes = int(str(limit).lower().rstrip("b"))
+        except ValueError:
+            limit_bytes = 10 * 1024 * 1024
+        return limit_bytes > 0 and rows * row_bytes <= limit_bytes
+
+    def per_station(self, df: DataFrame, row_bytes: int = 512) -> DataFrame:
+        """Broadcast a per-station table when its proven size bound fits the threshold.
+
+        Above the bound the join stays a shuffle join (and adaptive execution
+        may still broadcast it after measuring the real size).
+        """
+        return F.broadcast(df) if self._fits(self.station_bound, row_bytes) else df
+
+    def per_event(self, df: DataFrame, row_bytes: int = 64) -> DataFrame:
+        return F.broadcast(df) if self._fits(self.event_bound, row_bytes) else df
+
     # ---- ingest -------------------------------------------------------
     @cached_property
     def readings(self) -> DataFrame:
@@ -90,11 +124,15 @@ class LoadStages:
 
     @cached_property
     def hourly(self) -> DataFrame:
-        return ingest.hourly_load(self.reading_hours, self.events, self.metadata)
+        return ingest.hourly_load(
+            self.reading_hours, self.per_event(self.events), self.per_station(self.metadata)
+        )
 
     @cached_property
     def summary(self) -> DataFrame:
-        return ingest.station_summary(self.reading_hours, self.events, self.metadata)
+        return ingest.station_summary(
+            self.reading_hours, self.per_event(self.events), self.per_station(self.metadata)
+        )
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -117,7 +155,9 @@ class LoadStages:
 
     @cached_property
     def period_flagged(self) -> DataFrame:
-        return cleaning.trim_active_period(self.hourly, self.gate, self.summary, self.exclude)
+        return cleaning.trim_active_period(
+            self.hourly, self.gate, self.summary, self.exclude, broadcast_bounds=self._fits(self.station_bound, 64)
+        )
 
     @cached_property
     def trimmed(self) -> DataFrame:
@@ -149,7 +189,9 @@ class LoadStages:
         withcal = cleaning.calendar_fields(self.flagged, self.tables.holidays)
         # Categories are standardised once per station and joined back, instead of
         # re-casing the same text on every hourly row.
-        std = withcal.drop(*cleaning.CATEGORY_COLUMNS).join(self.categories, "customer_id", "left")
+        std = withcal.drop(*cleaning.CATEGORY_COLUMNS).join(
+            self.per_station(self.categories), "customer_id", "left"
+        )
         return std.withColumn("exclude_from_baseline", F.col("is_dr_event")).select(*CLEAN_COLUMNS)
 
     @cached_property
@@ -181,7 +223,7 @@ class LoadStages:
         The city is standardised once per station and joined to the hourly
         rows on ``customer_id`` (a per-station dimension).
         """
-        cities = self.categories.select("customer_id", "city")
+        cities = self.per_station(self.categories.select("customer_id", "city"))
         base = self.hourly.select("customer_id", "timestamp_hour").join(cities, "customer_id", "left")
         return weather.join_weather(base, self.weather)
 
@@ -231,7 +273,7 @@ class LoadStages:
         station = self.model_stations.select("customer_id", "city").join(
             self.codes, "customer_id"
         ).join(self.norms, "customer_id")
-        with_station = cal.join(station, "customer_id", "left")
+        with_station = cal.join(self.per_station(station), "customer_id", "left")
         with_weather = weather.join_weather(with_station, self.weather)
         return features.derived_features(with_weather)
 
@@ -243,6 +285,8 @@ class LoadStages:
     @cached_property
     def complete(self) -> DataFrame:
         """Modelling rows whose weekly lag exists, with their train/test split."""
-        return self.windowed_saved.filter(F.col("load_lag_168h").isNotNull()).withColumn(
-            "split", features.time_split(self.windowed_saved)
+        # Built on the unsaved window stage: the split queries use only the target
+        # and two lags, so Catalyst prunes the rolling frames away.
+        return self.windowed.filter(F.col("load_lag_168h").isNotNull()).withColumn(
+            "split", features.time_split(self.windowed)
         )
