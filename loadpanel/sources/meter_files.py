@@ -133,3 +133,29 @@ def meter_readings(meter_lines: DataFrame) -> DataFrame:
     lines = meter_lines.select("path", "delivered_at", "line_no", "text")
     winners = latest_day_lines(day_lines(lines))
     return explode_readings(winners, parse_headers(lines)).select(*READING_COLUMNS)
+
+
+def read_meter_csv(spark, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Read a folder of delivered wide meter CSV files into meter-line rows.
+
+    Each file is read whole (``wholetext``; a meter file is one station's
+    days, so it is small) and split into numbered lines, giving the
+    ``path, delivered_at, line_no, text`` rows that :func:`meter_readings`
+    parses.  ``delivered_at`` is the file's modification time.  Files are
+    spread over tasks by Spark's file splitting, never collected.
+    """
+    raw = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .text(folder, wholetext=True)
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+        )
+    )
+    lines = F.split(F.regexp_replace(F.col("value"), "\r\n?", "\n"), "\n")
+    exploded = raw.select("path", "delivered_at", F.posexplode(lines).alias("pos", "text"))
+    return exploded.select(
+        "path", "delivered_at", (F.col("pos") + 1).cast("int").alias("line_no"), "text"
+    ).filter(~((F.col("text") == "") & (F.col("line_no") > 2)))

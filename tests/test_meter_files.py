@@ -98,3 +98,20 @@ def test_station_metadata_quarantine(spark):
     assert meta[2]["contract_power_kw"] is None and meta[2]["address"] is None
     q = ingest.station_quarantine(parts, locs).collect()
     assert [(r["customer_id"], r["table_name"]) for r in q] == [(3, "participants")]
+
+
+def test_read_meter_csv_round_trip(spark, tmp_path):
+    # Made-up meter files written as CSV, as they arrive from the meters' exporter.
+    (tmp_path / "d1").mkdir()
+    (tmp_path / "d1" / "1001.csv").write_text("\n".join(FILE_A) + "\n")
+    (tmp_path / "d1" / "1002.csv").write_text("\r\n".join(FILE_B) + "\r\n")
+    from loadpanel.sources.meter_files import read_meter_csv
+
+    lines = read_meter_csv(spark, str(tmp_path))
+    got = {(r["path"].rsplit("/", 1)[-1], r["line_no"]): r["text"] for r in lines.collect()}
+    assert got[("1001.csv", 2)] == FILE_A[1] and got[("1002.csv", 3)] == FILE_B[2]
+    readings = meter_readings(lines)
+    ids = {r["customer_id"] for r in readings.select("customer_id").distinct().collect()}
+    assert ids == {1001, 1002}
+    day = [r for r in readings.collect() if r["customer_id"] == 1002 and r["slot"] == 4][0]
+    assert day["ts"] == dt.datetime(2021, 1, 1, 1, 0) and day["load_kwh"] == 4.0
