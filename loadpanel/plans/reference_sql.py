@@ -428,3 +428,102 @@ REFERENCE_SQL.update({
     "dr_timing": DR_TIMING_SQL,
     "geocode_stations": GEOCODE_STATIONS_SQL,
 })
+
+KWH_CTE = f"""{HOURLY_CTE.strip()}, {FORECASTS_CTE.strip()},
+kwh AS (SELECT *, actual - predicted_kwh AS r FROM eff WHERE predicted_kwh IS NOT NULL)"""
+
+LEVEL_CTE = f"""{HOURLY_CTE.strip()}, {FORECASTS_CTE.strip()},
+lv AS (
+  SELECT *, CASE WHEN actual < 0.1 THEN 0 WHEN actual < 5 THEN 1 WHEN actual < 20 THEN 2 ELSE 3 END AS actual_level
+  FROM eff WHERE predicted_level IS NOT NULL AND actual >= 0
+)"""
+
+RESIDUAL_SUMMARY_SQL = f"""WITH {KWH_CTE}
+SELECT model, count(*) AS n, avg(r) AS mean_residual, median(r) AS median_residual,
+  stddev_samp(r) AS std_residual,
+  CASE WHEN count(*) >= 3 AND stddev_pop(r) > 0 THEN skewness(r) END AS skewness
+FROM kwh GROUP BY model"""
+
+ERROR_BY_HOUR_WEEKDAY_SQL = f"""WITH {KWH_CTE}
+SELECT model, 'hour' AS dimension, CAST(hour(target_hour) AS INTEGER) AS value, avg(abs(r)) AS mae,
+  avg(r) AS mean_residual, count(*) AS rows FROM kwh GROUP BY 1, 2, 3
+UNION ALL
+SELECT model, 'weekday', CAST((dayofweek(target_hour) + 6) % 7 AS INTEGER), avg(abs(r)), avg(r), count(*)
+FROM kwh GROUP BY 1, 2, 3"""
+
+ERROR_BY_MAGNITUDE_SQL = f"""WITH {KWH_CTE},
+b AS (
+  SELECT model, abs(r) AS e, CASE WHEN actual <= 0 THEN NULL WHEN actual <= 1 THEN '0-1' WHEN actual <= 5 THEN '1-5'
+    WHEN actual <= 15 THEN '5-15' WHEN actual <= 30 THEN '15-30' WHEN actual <= 50 THEN '30-50' ELSE '50+' END AS load_bin
+  FROM kwh
+),
+grid AS (SELECT DISTINCT model, unnest(['0-1', '1-5', '5-15', '15-30', '30-50', '50+']) AS load_bin FROM kwh)
+SELECT g.model, g.load_bin, avg(b.e) AS mae, count(b.e) AS rows
+FROM grid g LEFT JOIN b ON g.model = b.model AND g.load_bin = b.load_bin GROUP BY 1, 2"""
+
+WORST_PREDICTIONS_SQL = f"""WITH {KWH_CTE},
+ranked AS (
+  SELECT *, abs(r) AS abs_error,
+    row_number() OVER (PARTITION BY model ORDER BY abs(r) DESC, customer_id, target_hour) AS rank
+  FROM kwh
+)
+SELECT model, CAST(rank AS INTEGER) AS rank, customer_id, target_hour, CAST(hour(target_hour) AS INTEGER) AS hour,
+  dayofweek(target_hour) IN (0, 6) AS is_weekend, actual, predicted_kwh, abs_error
+FROM ranked WHERE rank <= 20"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {LEVEL_CTE},
+grid AS (SELECT DISTINCT model, a.x AS actual_level, p.x AS predicted_level
+         FROM lv, (SELECT unnest([0, 1, 2, 3]) AS x) a, (SELECT unnest([0, 1, 2, 3]) AS x) p),
+c AS (SELECT model, actual_level, predicted_level, count(*) AS n FROM lv GROUP BY 1, 2, 3),
+s AS (SELECT model, actual_level, count(*) AS n FROM lv GROUP BY 1, 2)
+SELECT g.model, g.actual_level, g.predicted_level, coalesce(c.n, 0) AS count,
+  CASE WHEN s.n > 0 THEN coalesce(c.n, 0) / s.n END AS rate
+FROM grid g
+LEFT JOIN c ON g.model = c.model AND g.actual_level = c.actual_level AND g.predicted_level = c.predicted_level
+LEFT JOIN s ON g.model = s.model AND g.actual_level = s.actual_level"""
+
+CONFIDENCE_SUMMARY_SQL = f"""WITH {LEVEL_CTE},
+c AS (SELECT model, actual_level = predicted_level AS ok, list_max(level_probs) AS conf FROM lv WHERE level_probs IS NOT NULL)
+SELECT model, count(*) FILTER (WHERE ok) AS right_rows, count(*) FILTER (WHERE NOT ok) AS wrong_rows,
+  avg(conf) FILTER (WHERE ok) AS mean_conf_right, avg(conf) FILTER (WHERE NOT ok) AS mean_conf_wrong,
+  avg(conf) FILTER (WHERE ok) - avg(conf) FILTER (WHERE NOT ok) AS gap
+FROM c GROUP BY model"""
+
+PEAK_TROUGH_HOURS_SQL = f"""WITH {CLEAN_CTE.strip()},
+h AS (SELECT CAST(hour(timestamp_hour) AS INTEGER) AS hour, avg(load_kwh_clean) AS m FROM profile GROUP BY 1)
+SELECT (SELECT hour FROM h ORDER BY m DESC, hour LIMIT 1) AS peak_hour,
+       (SELECT m FROM h ORDER BY m DESC, hour LIMIT 1) AS peak_mean,
+       (SELECT hour FROM h ORDER BY m ASC, hour LIMIT 1) AS trough_hour,
+       (SELECT m FROM h ORDER BY m ASC, hour LIMIT 1) AS trough_mean
+WHERE (SELECT count(*) FROM h) > 0"""
+
+LARGEST_OUTLIERS_SQL = f"""WITH {CLEAN_CTE.strip()},
+o AS (
+  SELECT *, row_number() OVER (ORDER BY load_kwh_clean DESC, customer_id, timestamp_hour) AS rank
+  FROM flagged WHERE load_flag_outlier_zscore OR load_flag_outlier_iqr
+)
+SELECT CAST(rank AS INTEGER) AS rank, customer_id, timestamp_hour, load_kwh_clean, station_mean, station_std,
+  load_flag_outlier_zscore, load_flag_outlier_iqr
+FROM o WHERE rank <= 20"""
+
+DR_VS_NORMAL_SQL = f"""WITH {CLEAN_CTE.strip()},
+drs AS (SELECT DISTINCT customer_id FROM hourly_load WHERE is_dr_event),
+d AS (SELECT CAST(hour(timestamp_hour) AS INTEGER) AS hour, avg(load_kwh_hourly) AS dr_mean, count(*) AS dr_rows
+      FROM hourly_load WHERE is_dr_event AND load_kwh_hourly IS NOT NULL GROUP BY 1),
+n AS (SELECT CAST(hour(timestamp_hour) AS INTEGER) AS hour, avg(load_kwh_clean) AS normal_mean, count(*) AS normal_rows
+      FROM profile WHERE customer_id IN (SELECT customer_id FROM drs) GROUP BY 1)
+SELECT coalesce(d.hour, n.hour) AS hour, d.dr_mean, n.normal_mean,
+  coalesce(d.dr_rows, 0) AS dr_rows, coalesce(n.normal_rows, 0) AS normal_rows
+FROM d FULL OUTER JOIN n ON d.hour = n.hour"""
+
+REFERENCE_SQL.update({
+    "residual_summary": RESIDUAL_SUMMARY_SQL,
+    "error_by_hour_weekday": ERROR_BY_HOUR_WEEKDAY_SQL,
+    "error_by_magnitude": ERROR_BY_MAGNITUDE_SQL,
+    "worst_predictions": WORST_PREDICTIONS_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "confidence_summary": CONFIDENCE_SUMMARY_SQL,
+    "peak_trough_hours": PEAK_TROUGH_HOURS_SQL,
+    "largest_outliers": LARGEST_OUTLIERS_SQL,
+    "dr_vs_normal": DR_VS_NORMAL_SQL,
+})
