@@ -527,3 +527,66 @@ REFERENCE_SQL.update({
     "largest_outliers": LARGEST_OUTLIERS_SQL,
     "dr_vs_normal": DR_VS_NORMAL_SQL,
 })
+
+MISCLASSIFICATION_PATTERNS_SQL = f"""WITH {LEVEL_CTE},
+c AS (SELECT model, actual_level, predicted_level, count(*) AS n FROM lv GROUP BY 1, 2, 3),
+top AS (
+  SELECT model, actual_level, predicted_level AS top_destination FROM (
+    SELECT *, row_number() OVER (PARTITION BY model, actual_level ORDER BY n DESC, predicted_level) AS k
+    FROM c WHERE predicted_level <> actual_level) WHERE k = 1
+)
+SELECT c.model, c.actual_level, sum(n) AS support,
+  coalesce(sum(n) FILTER (WHERE predicted_level <> c.actual_level), 0) AS wrong,
+  coalesce(sum(n) FILTER (WHERE predicted_level <> c.actual_level), 0) / sum(n) AS wrong_share,
+  coalesce(sum(n) FILTER (WHERE abs(predicted_level - c.actual_level) = 1), 0) AS adjacent_wrong,
+  coalesce(sum(n) FILTER (WHERE abs(predicted_level - c.actual_level) >= 2), 0) AS distant_wrong,
+  any_value(t.top_destination) AS top_destination
+FROM c LEFT JOIN top t ON c.model = t.model AND c.actual_level = t.actual_level
+GROUP BY c.model, c.actual_level"""
+
+ACCURACY_BY_TIME_SQL = f"""WITH {LEVEL_CTE},
+x AS (SELECT *, CASE WHEN actual_level = predicted_level THEN 1.0 ELSE 0.0 END AS ok FROM lv)
+SELECT model, 'hour' AS dimension, CAST(hour(target_hour) AS INTEGER) AS value, -1 AS level,
+  count(*) AS rows, avg(ok) AS accuracy FROM x GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT model, 'weekday', CAST((dayofweek(target_hour) + 6) % 7 AS INTEGER), -1, count(*), avg(ok) FROM x GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT model, 'hour_recall', CAST(hour(target_hour) AS INTEGER), actual_level, count(*), avg(ok) FROM x GROUP BY 1, 2, 3, 4"""
+
+DESCRIBE_COLUMNS_SQL = f"""WITH {HOURLY_CTE.strip()},
+h AS (SELECT l.*, m.contract_power_kw, m.total_quantity FROM hourly_load l JOIN meta m ON l.customer_id = m.customer_id),
+long AS (
+  SELECT 'load_kwh_hourly' AS column_name, load_kwh_hourly AS x FROM h
+  UNION ALL SELECT 'observed_quarters', CAST(observed_quarters AS DOUBLE) FROM h
+  UNION ALL SELECT 'missing_quarters', CAST(missing_quarters AS DOUBLE) FROM h
+  UNION ALL SELECT 'dr_performance_kwh_hourly', dr_performance_kwh_hourly FROM h
+  UNION ALL SELECT 'contract_power_kw', contract_power_kw FROM h
+  UNION ALL SELECT 'total_quantity', CAST(total_quantity AS DOUBLE) FROM h
+)
+SELECT column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM long GROUP BY column_name"""
+
+WEEKEND_HOLIDAY_RATIOS_SQL = f"""WITH {CLEAN_CTE.strip()},
+hol AS (SELECT DISTINCT holiday_date FROM holidays),
+prof_cal AS (
+  SELECT load_kwh_clean AS x, (dayofweek(timestamp_hour) + 6) % 7 >= 5 AS we,
+    CAST(timestamp_hour AS DATE) IN (SELECT holiday_date FROM hol) AS ho, year(timestamp_hour) AS y
+  FROM profile
+),
+m AS (
+  SELECT avg(x) FILTER (WHERE we) AS a, avg(x) FILTER (WHERE NOT we) AS b,
+         avg(x) FILTER (WHERE ho) AS c, avg(x) FILTER (WHERE NOT ho) AS d,
+         avg(x) FILTER (WHERE y = 2022) AS e, avg(x) FILTER (WHERE y = 2021) AS f
+  FROM prof_cal
+)
+SELECT CASE WHEN b <> 0 THEN a / b END AS weekend_ratio, CASE WHEN d <> 0 THEN c / d END AS holiday_ratio,
+  CASE WHEN f <> 0 THEN (e - f) / f * 100 END AS yoy_change_pct
+FROM m"""
+
+REFERENCE_SQL.update({
+    "misclassification_patterns": MISCLASSIFICATION_PATTERNS_SQL,
+    "accuracy_by_time": ACCURACY_BY_TIME_SQL,
+    "describe_columns": DESCRIBE_COLUMNS_SQL,
+    "weekend_holiday_ratios": WEEKEND_HOLIDAY_RATIOS_SQL,
+})
