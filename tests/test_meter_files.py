@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from loadpanel.operators import ingest
 from loadpanel.sources.meter_files import meter_readings
 
@@ -58,7 +60,7 @@ def test_hourly_rollup(spark):
                                        "dr_performance_kwh_hourly double, dr_record_count bigint, is_dr_event boolean")
     meta = spark.createDataFrame([(1001,)], "customer_id bigint")
     for c in ingest.ATTRIBUTE_COLUMNS:
-        meta = meta.withColumn(c, __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("string"))
+        meta = meta.withColumn(c, F.lit(None).cast("string"))
     hourly = {(r["timestamp_hour"]): r for r in ingest.hourly_load(hours, events, meta).collect()}
     h0 = hourly[dt.datetime(2021, 1, 1, 0, 0)]
     assert h0["load_kwh_hourly"] == 6.0 and h0["observed_quarters"] == 3 and h0["missing_quarters"] == 1
@@ -85,9 +87,7 @@ def test_station_metadata_quarantine(spark):
         "customer_id bigint, public_private string, contract_power_kw string",
     )
     for c in ["business_type", "contract_type", "detailed_type"]:
-        parts = parts.withColumn(c, __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("string"))
-    from pyspark.sql import functions as F
-
+        parts = parts.withColumn(c, F.lit(None).cast("string"))
     for c in ingest.PARTICIPANT_COUNTS:
         parts = parts.withColumn(c, F.lit(1))
     locs = spark.createDataFrame([(1, None, "P", "Jeju-si", "addr")],
