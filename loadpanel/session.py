@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,26 +40,33 @@ def build_session(
     return builder.getOrCreate()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the reliable checkpoint folder of the cluster.
+def stage_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
 
-    The folder named by ``spark.checkpoint.dir`` is used when set, since on a
-    cluster it must be shared storage that survives the loss of an executor.
-    Only when nothing is configured (a local session, as in tests) a fresh
-    local folder is created and registered.
+    This is the folder named by ``spark.checkpoint.dir``, which on a cluster
+    is storage that every executor reaches.  Where it is unset, a folder in the
+    session's warehouse is used.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="loadpanel-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stages").rstrip("/")
+
+
+_made: list[str] = []
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for intermediate tables."""
-    base = ensure_checkpoint_dir(spark)
-    return base.rstrip("/") + f"/{name}-{uuid.uuid4().hex}"
+    """A new path for an intermediate table; :func:`release_stages` removes what was written there."""
+    path = f"{stage_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def release_stages(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has saved so far.
+
+    Call it once their results are written: DataFrames built on them can no
+    longer be read.
+    """
+    while _made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
