@@ -41,11 +41,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class RangeHashes:
+    """64-bit hashes of parts of an array, equal for equal parts wherever they stand."""
+
+    def __init__(self, values: np.ndarray):
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(BASE, len(values)), out=self.total[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * powers(BASE_INVERSE, len(self.total))[start] + (end - start).astype(np.uint64))
+
+
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``values[start:end]``, equal for equal sequences wherever they stand."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(BASE, len(values)), out=total[1:])
-    return mix((total[end] - total[start]) * powers(BASE_INVERSE, len(values) + 1)[start] + (end - start).astype(np.uint64))
+    return RangeHashes(values).of(start, end)
 
 
 class Alphabet:
@@ -58,16 +66,24 @@ class Alphabet:
         if lower:
             self.value[65:91] = self.value[97:123]
 
+    def hash(self, strings: list[str]) -> np.ndarray:
+        """The hash that each string has as a word."""
+        offsets, data = text_buffer(pa.array(strings, pa.large_string()))
+        return range_hashes(self.value[data], offsets[:-1], offsets[1:])
+
 
 #: Words are runs of anything but white space.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Words are runs of digits, ASCII letters and everything beyond ASCII.
 PUNCTUATION = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+#: Words are runs of ASCII letters and everything beyond ASCII; NO_LETTERS_SQL splits a text alike.
+NO_LETTERS = PUNCTUATION + b"0123456789"
+NO_LETTERS_SQL = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 @dataclass
 class Words:
-    """Words of a slice of rows; ``first[r]:first[r + 1]`` are those of row r."""
+    """Words of a slice of rows; ``first[r]:first[r + 1]`` are those of row r, whose bytes ``bounds`` delimit alike."""
 
     rows: slice
     text: np.ndarray
@@ -75,6 +91,15 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     hash: np.ndarray
+    parts: RangeHashes
+    bounds: np.ndarray
+
+    def characters(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each character of the slice starts, and each word's first and last character, the last excluded."""
+        leads = (self.text & 0xC0) != 0x80
+        before = np.zeros(len(self.text) + 1, np.int64)
+        np.cumsum(leads, out=before[1:])
+        return np.append(np.flatnonzero(leads), len(self.text)), before[self.start], before[self.end]
 
     @property
     def counts(self) -> np.ndarray:
@@ -118,4 +143,13 @@ def split_words(column: pa.Array, alphabet: Alphabet) -> Iterator[Words]:
         begins[touching] = True
         ends[touching] = True
         start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-        yield Words(rows, text, start, end, np.searchsorted(start, bounds), range_hashes(alphabet.value[text], start, end))
+        parts = RangeHashes(alphabet.value[text])
+        yield Words(rows, text, start, end, np.searchsorted(start, bounds), parts.of(start, end), parts, bounds)
+
+
+def find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Position of each value in a sorted table, or -1."""
+    if not len(table):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return np.where(table[at] == values, at, -1)
