@@ -41,9 +41,14 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bare(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(col_(c), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def to_number(c: Column | str) -> Column:
     """Trimmed text read as a double; anything that is not a plain number is null."""
-    t = F.trim(col_(c))
+    t = bare(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
@@ -122,7 +127,7 @@ def title_case(c: Column | str) -> Column:
     ``'Jeju-Si'`` and ``'7kw'`` becomes ``'7Kw'``.  A character is cased when
     its upper- and lower-case forms differ.
     """
-    chars = F.split(F.lower(F.trim(col_(c))), "")
+    chars = F.split(F.lower(bare(c)), "")
 
     def is_cased(ch: Column) -> Column:
         return F.upper(ch) != F.lower(ch)

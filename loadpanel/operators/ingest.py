@@ -98,9 +98,13 @@ def exact_sum(x):
     Quarter-hour cells are short decimals; adding them as doubles makes the
     last bits depend on the order Spark happens to combine partial sums, which
     can move an hourly load across a class edge such as 0.1 or 5 kWh.  Summing
-    as DECIMAL(38, 10) is exact and order-independent.
+    as decimals is exact and order-independent.  Values that ten decimals can't
+    hold, such as 1e30 or 1e-12, are added as doubles.
     """
-    return F.sum(x.cast("decimal(38,10)")).cast("double")
+    exact = x.try_cast("decimal(28,10)")
+    fits = F.coalesce(exact.cast("double") == x, F.lit(False))
+    total = F.coalesce(F.sum(F.when(fits, exact)).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(F.when(~fits, x)), F.lit(0.0))
+    return F.when(F.count(x) > 0, total)
 
 
 def reading_hours(readings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadpanel.functions import columns as C
 from loadpanel.operators.evaluation import calibration_bin
+from loadpanel.operators.ingest import exact_sum
 
 
 def one_col(spark, values, schema, expr):
@@ -83,3 +84,14 @@ def test_region_and_mercator(spark):
     assert [r["r"] for r in rows] == ["Chuja Island", "Udo Island", "Jeju (main)"]
     assert abs(rows[2]["x"] - 6378137.0 * math.radians(126.5)) < 1e-6
     assert abs(rows[2]["y"] - 6378137.0 * math.log(math.tan(math.pi / 4 + math.radians(33.5) / 2))) < 1e-6
+
+
+def test_any_outer_white_space_is_trimmed(spark):
+    row = spark.createDataFrame([("\t1.5\r\n", "\tSEOGWIPO-si \n")], "n string, c string").select(C.to_number("n"), C.title_case("c")).first()
+    assert tuple(row) == (1.5, "Seogwipo-Si")
+
+
+def test_sums_hold_values_beyond_ten_decimals(spark):
+    rows = [("a", 0.1), ("a", 0.2), ("b", 1e30), ("b", 1.0), ("c", 1e-12), ("d", None)]
+    sums = spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(exact_sum(F.col("x"))).collect()
+    assert dict(map(tuple, sums)) == {"a": 0.3, "b": 1e30, "c": 1e-12, "d": None}
