@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadpanel.functions.columns import clip, cyclical, decode_cyclical, flag, safe_ratio
+from loadpanel.operators.positions import sum_before
 from loadpanel.operators.profiling import with_scalars
 from loadpanel.operators.weather import MEASURES
 
@@ -163,21 +164,18 @@ def validation_holdout(train: DataFrame, fraction: float = 0.1) -> DataFrame:
     """Mark rows at position >= floor((1 - fraction) * n) in (station, hour) order as validation.
 
     Positions come from per-station row numbers plus each station's offset
-    (the number of rows of all smaller station ids).  Offsets are a running
-    sum over the per-station count table, one row per station, so no window
-    ever spans the whole fact table.
+    (the number of rows of all smaller station ids), so no window spans all
+    rows or all stations.
     """
     counts = train.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_cnt").over(Window.orderBy("customer_id").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("customer_id", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    total = counts.agg(F.sum("_cnt").alias("_n"))
+    offsets = sum_before(counts, [], "customer_id", "customer_id", F.col("_cnt")).select(
+        "customer_id", F.col("before").alias("_offset"), F.col("total").alias("_n")
+    )
     pos = train.withColumn("_r", F.row_number().over(station_window()) - 1).join(
         offsets, "customer_id"
     )
     cut = F.floor(F.lit(1.0 - fraction) * F.col("_n"))
-    return with_scalars(pos, total).withColumn(
+    return pos.withColumn(
         "part", F.when(F.col("_offset") + F.col("_r") >= cut, "validation").otherwise("fit")
     ).drop("_r", "_offset", "_n")
 

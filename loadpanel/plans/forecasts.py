@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadpanel.functions.columns import demand_level
 from loadpanel.operators import evaluation as ev
+from loadpanel.operators.positions import sum_before
 from loadpanel.plans.stages import LoadStages
 
 FORECAST_COLUMNS = [
@@ -92,14 +93,15 @@ def error_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("station_mae"),
         F.count(F.lit(1)).alias("rows"),
     )
-    w = Window.partitionBy("model").orderBy(F.col("station_mae").desc(), F.col("customer_id"))
+    per = sum_before(per.withColumn("_order", -F.col("station_mae")), ["model"], "_order", "customer_id")
+    middle = F.col("before").isin(F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2))
     spread = per.groupBy("model").agg(
         F.count(F.lit(1)).alias("stations_count"),
-        F.median("station_mae").alias("median_station_mae"),
+        F.avg(F.when(middle, F.col("station_mae"))).alias("median_station_mae"),
         F.min("station_mae").alias("min_station_mae"),
         F.max("station_mae").alias("max_station_mae"),
     )
-    return per.withColumn("rank", F.row_number().over(w).cast("int")).join(spread, "model").select(
+    return per.withColumn("rank", (F.col("before") + 1).cast("int")).join(spread, "model").select(
         "model", "customer_id", "station_mae", "rows", "rank", "stations_count",
         "median_station_mae", "min_station_mae", "max_station_mae",
     )
@@ -122,10 +124,7 @@ def representative_station_traces(spark: SparkSession, data_dir: str, n_last: in
     """Stations at the quartile positions of mean actual load and their last hours."""
     rows = _kwh_rows(spark, data_dir)
     means = rows.groupBy("model", "customer_id").agg(F.avg("actual").alias("_mean"))
-    w = Window.partitionBy("model").orderBy("_mean", "customer_id")
-    ranked = means.withColumn("_pos", F.row_number().over(w) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("model"))
-    )
+    ranked = sum_before(means, ["model"], "_mean", "customer_id").withColumnsRenamed({"before": "_pos", "total": "_n"})
     q1, med, q3 = F.floor(F.col("_n") / 4), F.floor(F.col("_n") / 2), F.floor(F.col("_n") * 3 / 4)
     pick = F.when(F.col("_pos") == q1, "q1").when(F.col("_pos") == med, "median").when(F.col("_pos") == q3, "q3")
     picks = ranked.withColumn("pick", pick).filter(F.col("pick").isNotNull()).select("model", "customer_id", "pick")

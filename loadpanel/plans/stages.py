@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadpanel.operators import cleaning, features, geo, ingest, weather
 from loadpanel.sources.meter_files import meter_readings
 from loadpanel.sources.tables import Tables
-from loadpanel.session import scratch_dir
+from loadpanel.session import save_stage
 
 CLEAN_COLUMNS = ingest.HOURLY_COLUMNS + [
     "load_kwh_clean", "load_kwh_hourly_scaled", "partial_hour", "partial_hour_scaled",
@@ -26,19 +26,6 @@ CLEAN_COLUMNS = ingest.HOURLY_COLUMNS + [
 ]
 
 
-def save_stage(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write a stage as Parquet under the cluster's checkpoint folder and read it back.
-
-    This cuts the lineage like ``checkpoint()`` (a lost executor re-reads the
-    saved files instead of recomputing the stage), but the saved copy is
-    columnar: later scans read only the columns they use and push filters
-    into the reader.
-    """
-    path = scratch_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 class LoadStages:
     """Lazy stage DataFrames of one data folder.
 
