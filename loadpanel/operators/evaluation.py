@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadpanel.functions.columns import LEVEL_NAMES, LOAD_BINS, demand_level, level_name, load_bin
+from loadpanel.operators.positions import medians
 
 CLASS_COLUMNS = [f"f1_{n.lower()}" for n in LEVEL_NAMES]
 CLASS_METRICS = ["accuracy", "macro_f1", "weighted_f1"] + CLASS_COLUMNS
@@ -40,13 +41,15 @@ def residual_summary(scored: DataFrame, by: list[str], actual: str = "actual", p
     n = F.count(F.lit(1))
     g1 = F.skewness(r)
     adjust = F.sqrt(n * (n - 1)) / (n - 2)
-    return scored.groupBy(*by).agg(
+    moments = scored.groupBy(*by).agg(
         n.alias("n"),
         F.avg(r).alias("mean_residual"),
-        F.median(r).alias("median_residual"),
         F.stddev_samp(r).alias("std_residual"),
         F.when((n >= 3) & (F.stddev_pop(r) > 0), g1 * adjust).alias("skewness"),
     )
+    return moments.join(medians(scored, by, r), by, "left").select(
+        *by, "n", "mean_residual", F.col("median").alias("median_residual"), "std_residual", "skewness"
+    )
 
 
 def error_by(scored: DataFrame, by: list[str], dims: dict[str, Column]) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from loadpanel.operators.evaluation import regression_metrics
-from loadpanel.operators.positions import sum_before
+from loadpanel.operators.positions import medians, sum_before
 
 SCHEMA = "model string, station bigint, mae double"
 
@@ -27,3 +28,10 @@ def test_weights_add_up_and_no_rows_give_none(spark):
 def test_scores_of_one_model_without_rows(spark):
     none = spark.createDataFrame([], "actual double, predicted double")
     assert [tuple(r) for r in regression_metrics(none, []).collect()] == [(0, None, None, None, None)]
+
+
+def test_medians_with_ties_nulls_and_single_rows(spark):
+    values = {"even": [4.0, 1.0, 1.0, 3.0], "ties": [0.0] * 5 + [7.0, 8.0], "one": [2.5], "null": [None]}
+    table = spark.createDataFrame([(m, i, v) for m, vs in values.items() for i, v in enumerate(vs)], SCHEMA)
+    assert {r.model: r.median for r in medians(table, ["model"], F.col("mae")).collect()} == {"even": 2.0, "ties": 0.0, "one": 2.5}
+    assert medians(table.limit(0), ["model"], F.col("mae")).count() == 0
