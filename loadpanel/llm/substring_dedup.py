@@ -119,8 +119,9 @@ def _window_hashes(column: pa.Array, alphabet: Alphabet, window: int) -> tuple[n
 def _first_holders(window: int):
     """Sort the windows of each bucket and report those that an earlier document holds.
 
-    Batches arrive in the order of minimiser and share, so only the windows of
-    the last pair are kept for the next batch.
+    Batches arrive in the order of minimiser, share and document, so only the
+    windows of the last pair are kept for the next batch, and no later batch
+    holds an earlier document.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +219,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
     packed = docs.join(wanted, ["doc_id", "text_key"]).mapInArrow(_pack_runs(window), "minimiser long, share int, shares int, doc_id long, text_key long, start long, packed string")
     found = save_stage(
         spark,
-        packed.repartition("minimiser", "share").sortWithinPartitions("minimiser", "share").mapInArrow(_first_holders(window), "doc_id long, text_key long, begin long, stop long, high long, low long"),
+        packed.repartition("minimiser", "share").sortWithinPartitions("minimiser", "share", "doc_id").mapInArrow(_first_holders(window), "doc_id long, text_key long, begin long, stop long, high long, low long"),
         "repeated-windows",
     )
     split = found.where("high is not null").withColumn("first", F.min("doc_id").over(Window.partitionBy("high", "low"))).where("doc_id > first")

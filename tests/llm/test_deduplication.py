@@ -18,6 +18,19 @@ def test_repeated_passages(spark, docs, monkeypatch, bucket):
     assert {r[0]: tuple(r)[1:] for r in found} == without_repeated_passages(TEXTS, 20)
 
 
+def test_repeated_passages_in_several_batches(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    texts = [(i, f"own{i} {passage}") for i in range(40, 0, -1)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 3)
+    try:
+        found = substring_dedup.remove_repeated_passages(spark, spark.createDataFrame(rows(texts), SCHEMA), window=20).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {r[0]: tuple(r)[1:] for r in found} == without_repeated_passages(sorted(texts), 20)
+
+
 def test_repeated_lines(spark, docs):
     found = line_dedup.drop_repeated_lines(spark, docs).collect()
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in found} == without_repeated_lines(TEXTS, 20, 3)
