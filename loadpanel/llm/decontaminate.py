@@ -1,7 +1,9 @@
 """Find benchmark items that texts quote, exactly or with a few characters changed.
 
 An item, or each overlapping passage of a long one, is looked for with a
-budget of edits (``edit_rate`` of its length).
+budget of edits (``edit_rate`` of its length).  Items of more than ``PART``
+characters are also looked for in part, by passages that start so close to each
+other that any ``PART`` characters copied from an item are found.
 
 Method: q-gram lemma filtering.  An edit spoils at most Q of the character
 q-grams of a passage, so a quotation within the budget still shares a known
@@ -14,8 +16,10 @@ Benchmarks are sent to the tasks in blocks of at most ``BLOCK_CHARS``
 characters; a larger benchmark means more passes, not more memory.
 
 Defined results: letters A-Z match in either case and any white space matches
-any other.  Null texts hold nothing.  Items under ``min_chars`` characters are
-too short to tell a quotation from chance and are left out.
+any other.  Null texts hold nothing, and blank items are nowhere.  Of an item
+quoted whole and in part, the longest passage found is reported.  Items under
+``EXACT_BELOW`` characters count only without edits, and those under ``Q`` only
+where they don't begin or end inside a word or number.
 """
 
 from __future__ import annotations
@@ -30,10 +34,17 @@ from pyspark.sql import functions as F
 from loadpanel.llm.words import RangeHashes, row_slices, text_buffer
 
 Q = 12
-MIN_CHARS = 40
+EXACT_BELOW = 40
 PASSAGE = 200
+#: Length of the passages for quotations in part, and the distance between their starts.
+PART = 100
+PART_STEP = 10
 EDIT_RATE = 0.05
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 400_000
+#: Passages aligned at once.
+ALIGNED = 20_000
+#: Stands between texts and equals no character.
+GAP = 0xFFFFFFFF
 FILTER_BITS = 20
 
 
@@ -45,9 +56,15 @@ def folded(text: bytes) -> np.ndarray:
     return chars
 
 
-def gram_hashes(chars: np.ndarray) -> np.ndarray:
-    at = np.arange(max(0, len(chars) - Q + 1))
-    return RangeHashes(chars.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)).of(at, at + Q)
+def gram_hashes(chars: np.ndarray, size: int = Q) -> np.ndarray:
+    at = np.arange(max(0, len(chars) - size + 1))
+    return RangeHashes(chars.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)).of(at, at + size)
+
+
+def passages(chars: np.ndarray, size: int, step: int) -> list[np.ndarray]:
+    """Parts of ``size`` characters every ``step``, the last one at the end; all of a shorter text."""
+    last = max(0, len(chars) - size)
+    return [chars[start : start + size] for start in (*range(0, last, step), last)]
 
 
 class PassageIndex:
@@ -55,19 +72,27 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
         self.item, self.chars = [], []
+        self.short: dict[int, dict[int, list[int]]] = {}  # items without a q-gram, by length and hash
         for item, text in items:
             chars = folded(text.encode())
-            for start in range(0, max(1, len(chars) - PASSAGE // 2), PASSAGE // 2) if len(chars) > PASSAGE else (0,):
-                self.item.append(item)
-                self.chars.append(chars[max(0, min(start, len(chars) - PASSAGE)) :][:PASSAGE])
+            if len(chars) < EXACT_BELOW:
+                inked = np.flatnonzero(chars != 32)
+                chars = chars[inked[0] : inked[-1] + 1] if len(inked) else chars[:0]
+            if len(chars) < Q:
+                if len(chars):
+                    self.short.setdefault(len(chars), {}).setdefault(int(gram_hashes(chars, len(chars))[0]), []).append(item)
+                continue
+            own = passages(chars, PASSAGE, PASSAGE // 2) + (passages(chars, PART, PART_STEP) if len(chars) > PART else [])
+            self.item += [item] * len(own)
+            self.chars += own
         size = np.array([len(c) for c in self.chars], np.int64)
-        self.budget = np.minimum((size * edit_rate).astype(np.int64), (size - Q) // Q)
+        self.budget = np.where(size < EXACT_BELOW, 0, np.minimum((size * edit_rate).astype(np.int64), (size - Q) // Q))
         self.least = size - Q + 1 - self.budget * Q
         self.width = int(self.budget.max(initial=0)) + 1  # of half a band
         grams = [gram_hashes(c) for c in self.chars]
         hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(hashes, kind="stable")
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.passage = np.repeat(np.arange(len(grams)), np.array([len(g) for g in grams], np.int64))[order]
         self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order].astype(np.int64)
         self.hashes, self.first = np.unique(hashes[order], return_index=True)
         self.first = np.append(self.first, len(hashes))
@@ -76,6 +101,8 @@ class PassageIndex:
 
     def bands(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passage and first diagonal of each band with enough shared q-grams."""
+        if not len(self.hashes):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         hashes = gram_hashes(chars)
         at = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - FILTER_BITS)])
         gram = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
@@ -91,8 +118,25 @@ class PassageIndex:
         enough = shared >= self.least[passage]
         return passage[enough], (found[enough] & ((1 << 40) - 1)) * self.width - PASSAGE
 
+    def short_items(self, chars: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item, start and end of the first place in each row of each item without a q-gram."""
+        word = np.zeros(len(chars) + 2, bool)
+        word[1:-1] = ((chars >= 97) & (chars <= 122)) | ((chars >= 48) & (chars <= 57))
+        edge = ~(word[:-1] & word[1:])
+        for size, items in self.short.items():
+            hashes = gram_hashes(chars, size)
+            at = np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64)) & edge[: len(hashes)] & edge[size : size + len(hashes)])
+            row = np.searchsorted(bounds, at, side="right") - 1
+            first = np.unique(np.stack([row.astype(np.uint64), hashes[at]]), axis=1, return_index=True)[1] if len(at) else at
+            for r, start in zip(row[first].tolist(), at[first].tolist()):
+                for item in items[int(hashes[start])]:
+                    yield r, item, start, start + size
+
     def align(self, chars: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits that turn each passage into a part of the text within its band, and where that part ends."""
+        if len(passage) > ALIGNED:
+            parts = [self.align(chars, passage[i : i + ALIGNED], diagonal[i : i + ALIGNED]) for i in range(0, len(passage), ALIGNED)]
+            return tuple(np.concatenate(x) for x in zip(*parts))
         size = np.array([len(self.chars[p]) for p in passage])
         wide = 4 * self.width
         text = np.concatenate([np.zeros(PASSAGE + wide, np.uint32), chars, np.zeros(PASSAGE + 2 * wide, np.uint32)])
@@ -121,31 +165,32 @@ def _search_texts(index: PassageIndex):
             rows = []
             for part in row_slices(offsets):
                 text = data[offsets[part.start] : offsets[part.stop]]
-                chars = folded(text.tobytes())
-                passage, diagonal = index.bands(chars)
-                if not len(passage):
-                    continue
-                edits, end = index.align(chars, passage, diagonal)
                 leads = np.concatenate([[0], np.cumsum((text & 0xC0) != 0x80)])
                 bounds = leads[offsets[part.start : part.stop + 1] - offsets[part.start]]
-                row = np.searchsorted(bounds, end - 1, side="right") - 1
-                size = np.array([len(index.chars[p]) for p in passage])
-                good = (edits <= index.budget[passage]) & (end - size + edits >= bounds[row])
-                best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                for p, r, e, stop, n in zip(passage[good], row[good], edits[good], end[good], size[good]):
-                    key, found = (int(r), index.item[p]), (int(e), int(max(0, stop - n - bounds[r])), int(stop - bounds[r]))
-                    best[key] = min(found, best.get(key, found))
-                rows += [(ids[part.start + r], item, start, stop, e) for (r, item), (e, start, stop) in best.items()]
+                # the gap costs more edits than any budget, so nothing is found across two texts
+                chars = np.insert(folded(text.tobytes()), np.repeat(bounds[1:-1], index.width), GAP)
+                bounds = bounds + index.width * np.arange(len(bounds))
+                best = {(r, item): (0, 0, start - int(bounds[r]), stop - int(bounds[r])) for r, item, start, stop in index.short_items(chars, bounds)}
+                passage, diagonal = index.bands(chars)
+                if len(passage):
+                    edits, end = index.align(chars, passage, diagonal)
+                    row = np.searchsorted(bounds, end - 1, side="right") - 1
+                    size = np.array([len(index.chars[p]) for p in passage])
+                    good = edits <= index.budget[passage]
+                    for p, r, e, stop, n in zip(passage[good], row[good], edits[good], end[good], size[good]):
+                        key, found = (int(r), index.item[p]), (-int(n), int(e), int(max(0, stop - n - bounds[r])), int(stop - bounds[r]))
+                        best[key] = min(found, best.get(key, found))
+                rows += [(ids[part.start + r], item, start, stop, e) for (r, item), (_, e, start, stop) in best.items()]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "first_char", "end_char", "edits"])
 
     return search
 
 
-def find_quotations(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE, min_chars: int = MIN_CHARS) -> DataFrame:
+def find_quotations(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
     """One row for each text and benchmark item in it: ``doc_id, item_id, first_char, end_char, edits``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = benchmark.where(F.length("text") >= min_chars).select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
     found = None

@@ -65,3 +65,16 @@ def test_quotations_within_the_edit_budget(spark):
     found = decontaminate.find_quotations(spark.createDataFrame(rows(texts), SCHEMA), items).collect()
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 7, 0), (2, 7, 3)]
     assert decontaminate.find_quotations(spark.createDataFrame(rows(texts), SCHEMA), items.limit(0)).count() == 0
+
+
+def test_quotations_in_part_and_of_short_items(spark):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choices("abcdefghij klmnop", k=n))
+    long, middle = text(394), text(150)
+    quoted = {i: long[i : i + 100] for i in range(0, 295, 7)} | {1000 + i: middle[i : i + 100] for i in range(0, 51, 7)} | {2000: long[50:250]}
+    texts = [(i, (text(30) + "|" if i % 2 else "") + part + ("|" + text(30) if i % 3 else "")) for i, part in quoted.items()]
+    texts += [(3000, "So: what is two plus\ntwo? Four."), (3001, "what is two plus tvo?"), (3002, "Say 4 + 4 = 8."), (3003, "14 + 4 = 80"), (3004, long[:60])]
+    items = spark.createDataFrame([(1, long), (2, middle), (3, "What is two plus two?\n"), (4, "4 + 4 = 8"), (5, " "), (6, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontaminate.find_quotations(spark.createDataFrame(rows(texts), SCHEMA).coalesce(1), items).collect()}
+    assert set(found) == {(i, 2 if 1000 <= i < 2000 else 1) for i in quoted} | {(3000, 3), (3002, 4)}
+    assert [(found[x].first_char, found[x].end_char, found[x].edits) for x in ((3000, 3), (3002, 4))] == [(4, 25, 0), (4, 13, 0)]
