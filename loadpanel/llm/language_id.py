@@ -121,10 +121,14 @@ def _score_texts(model: LanguageModel):
     return score
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text can be in any language; false for null."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id, lang_pred`` and a ``score`` from 0 to 1."""
-    lettered = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lettered.alias("lettered"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter("text").alias("lettered"))
     return docs.mapInArrow(_score_texts(model), "doc_id long, lang_pred string, score double")
 
 
