@@ -6,8 +6,9 @@ is known either, into 4-grams, and so on down to single characters.  A text
 gets the language with the best mean score over its words.
 
 The model is fitted on a bounded sample of labelled texts (``max_docs``) and
-keeps at most ``max_terms`` words and as many n-grams, so it is small whatever
-the corpus.
+keeps the most frequent words of each language, at most ``max_terms``, and as
+many n-grams, so it is small whatever the corpus and a rare language keeps its
+own words.  A kept term has its counts in all languages.
 
 Defined results: a text that is null or has no letter is ``und``, with score 0;
 so is every text if there are no labelled ones.
@@ -15,19 +16,23 @@ so is every text if there are no labelled ones.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadpanel.llm.words import NO_LETTERS, NO_LETTERS_SQL, Alphabet, Words, find, split_words
 
 LONGEST = 5
 MAX_DOCS = 10_000
-MAX_TERMS = 100_000
+MAX_TERMS = 250_000
+#: Scores in the model, one for each term and language, of words and again of n-grams.
+MAX_SCORES = 10_000_000
 UNKNOWN = "und"
 #: Score, as a negative decimal logarithm, of a term that a language never had.
 UNSEEN = 7.0
@@ -40,6 +45,21 @@ def sampled(labelled: DataFrame, max_docs: int) -> DataFrame:
     return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def least_counts(spread: list[Row], max_terms: int) -> list[tuple[str, bool, int]]:
+    """Language, whether words or n-grams, and the count from which on at most ``max_terms`` of its terms are left.
+
+    If more terms than that share the highest count, they all stay.
+    """
+    least: dict[tuple[str, bool], int] = {}
+    total: Counter[tuple[str, bool]] = Counter()
+    for r in sorted(spread, key=lambda r: -r["count"]):
+        key = (r.lang, r.whole)
+        total[key] += r.terms
+        if total[key] <= max_terms or key not in least:
+            least[key] = r["count"]
+    return [(*key, count) for key, count in least.items()]
+
+
 @dataclass
 class TermScores:
     """Sorted hashes of words or n-grams of one length, with a score for each language."""
@@ -85,17 +105,23 @@ def fit_languages(labelled: DataFrame, max_docs: int = MAX_DOCS, max_terms: int
     grams = words.withColumn("size", F.explode(sizes)).where(F.length("term") >= F.col("size"))
     grams = grams.select("lang", "size", "count", F.explode(F.transform(F.sequence(F.lit(1), F.length("term") - F.col("size") + 1), lambda i: F.substring(F.col("term"), i, F.col("size")))).alias("term"))
     grams = grams.groupBy("lang", "size", "term").agg(F.sum("count").alias("count"))
-    words = words.select("lang", F.lit(0).alias("size"), "term", "count")
-    rows = [x for kind in (words, grams) for x in kind.orderBy(F.desc("count"), "lang", "size", "term").limit(max_terms).collect()]
+    counted = words.select("lang", F.lit(0).alias("size"), "term", "count").union(grams.select("lang", "size", "term", "count")).withColumn("whole", F.col("size") == 0)
+    spread = counted.groupBy("lang", "whole", "count").agg(F.count(F.lit(1)).alias("terms")).collect()
+    languages = sorted({r.lang for r in spread})
+    least = least_counts(spread, min(max_terms, MAX_SCORES // max(1, len(languages)) ** 2))
+    kept = (
+        counted.join(F.broadcast(labelled.sparkSession.createDataFrame(least, "lang string, whole boolean, least long")), ["lang", "whole"])
+        .groupBy("size", "term").agg(F.max(F.col("count") >= F.col("least")).alias("kept"), F.collect_list(F.struct("lang", "count")).alias("counts"))
+        .where("kept").select("size", "term", F.inline("counts")).toArrow()
+    )
 
-    languages = sorted({r.lang for r in rows})
     column = {lang: i for i, lang in enumerate(languages)}
     terms = []
     for size in range(LONGEST + 1):
-        own = [r for r in rows if r.size == size]
-        hashes, at = np.unique(LETTERS.hash([r.term for r in own]), return_inverse=True)
+        own = kept.filter(pc.equal(kept["size"], size))
+        hashes, at = np.unique(LETTERS.hash(own["term"].to_pylist()), return_inverse=True)
         counts = np.zeros((len(hashes) + 1, len(languages)))
-        np.add.at(counts, (at, [column[r.lang] for r in own]), [r["count"] for r in own])
+        np.add.at(counts, (at, np.array([column[x] for x in own["lang"].to_pylist()], np.int64)), own["count"].to_numpy())
         with np.errstate(divide="ignore", invalid="ignore"):
             scores = np.minimum(-np.log10(counts / counts.sum(0)), UNSEEN)
         terms.append(TermScores(hashes, np.where(counts > 0, scores, UNSEEN)))  # the row after the last is for what isn't found

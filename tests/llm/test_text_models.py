@@ -36,6 +36,18 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(known, nothing).collect()} == {"und"}
 
 
+def test_rare_language_keeps_its_words(spark):
+    # invented words stand for a common and a rare language that share one word
+    common, rare = [f"ka{i}" for i in range(10, 40)], [f"mo{c}" for c in "abcdefgh"]
+    texts = [(i, " ".join([*common, "shared"]), "aa") for i in range(50)] + [(50, " ".join([*rare, *rare, "shared"]), "bb")]
+    model = language_id.fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"), max_terms=10)
+    assert model.languages == ["aa", "bb"]
+    found = language_id.identify_languages(spark.createDataFrame(rows([(1, "moa mob"), (2, "ka ka")]), SCHEMA), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "bb", 2: "aa"}
+    at = language_id.find(model.terms[0].hashes, language_id.LETTERS.hash(["shared"]))
+    assert at[0] < 0 or (model.terms[0].scores[at[0]] < language_id.UNSEEN).all()
+
+
 def test_toxicity_of_unseen_texts(spark):
     # invented insults, each of which only some of the toxic texts use
     rng = random.Random(2)
