@@ -34,6 +34,7 @@ from loadpanel.session import scratch_dir
 
 SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI", "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
+#: How the names of lists begin. Each write adds one, with its files and the lists that it replaces.
 COMMITTED = "_files"
 PARTITION_BYTES = 64 << 20
 BLOCK = 1 << 16
@@ -46,6 +47,16 @@ def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(path)
 
 
+def committed_lists(fs: pa.fs.FileSystem, root: str) -> dict[str, list[str]]:
+    """Names in the list of each committed write, by the name of the list."""
+    lists = {}
+    for found in fs.get_file_info(pa.fs.FileSelector(root, allow_not_found=True)):
+        if found.is_file and found.base_name.startswith(COMMITTED):
+            with fs.open_input_stream(found.path) as f:
+                lists[found.base_name] = f.read().decode().split()
+    return lists
+
+
 class MemberReader:
     """The gzip members of a file, one record each."""
 
@@ -121,10 +132,9 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> Sequence[InputPartition]:
         fs, root = file_system(self.path)
-        committed = fs.get_file_info(f"{root}/{COMMITTED}")
-        if committed.is_file:
-            with fs.open_input_stream(committed.path) as f:
-                found = fs.get_file_info([f"{root}/{name}" for name in f.read().decode().split()])
+        if lists := committed_lists(fs, root):
+            replaced = {name for names in lists.values() for name in names if name.startswith(COMMITTED)}
+            found = fs.get_file_info([f"{root}/{name}" for own, names in lists.items() if own not in replaced for name in names if not name.startswith(COMMITTED)])
         else:
             found = [f for f in fs.get_file_info(pa.fs.FileSelector(root, recursive=True)) if f.path.endswith(".warc.gz")]
         planned, size = [Files([])], 0
@@ -170,8 +180,8 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict[str, str]):
-        self.path = options["path"]
+    def __init__(self, options: dict[str, str], overwrite: bool):
+        self.path, self.overwrite = options["path"], overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         fs, root = file_system(self.path)
@@ -197,8 +207,9 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         fs, root = file_system(self.path)
         fs.create_dir(root)
-        with fs.open_output_stream(f"{root}/{COMMITTED}") as f:
-            f.write("\n".join(m.name for m in messages if m).encode())
+        replaced = committed_lists(fs, root) if self.overwrite else ()
+        with fs.open_output_stream(f"{root}/{COMMITTED}-{uuid.uuid4().hex}") as f:
+            f.write("\n".join([*replaced, *(m.name for m in messages if m)]).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
         fs, root = file_system(self.path)
@@ -219,7 +230,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options)
+        return WarcWriter(self.options, overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -34,3 +34,16 @@ def test_archives_return_pages_and_refer_to_copies(spark):
     assert {k: r.refers_to for k, r in found.items() if r.record_type == "revisit"} == {"1": "urn:page:6", "2": "urn:page:6", "4": "urn:page:5"}
     assert bytes(found["3"].payload).decode() == "other é"
     assert read.where("record_type = 'response' and target_uri like 'http://b%'").count() == 1
+
+
+def test_archives_grow_by_each_delivery(spark):
+    path = scratch_dir(spark, "archive")
+    for i in (1, 2, 3):
+        warc.archive_pages(spark, spark.createDataFrame([(i, "http://a", f"page {i}")], "page_id long, url string, html string"), path)
+    read = lambda: spark.read.format("warc").load(path)
+    assert {r.record_id for r in read().collect()} == {f"urn:page:{i}" for i in (1, 2, 3)}
+    other = scratch_dir(spark, "archive")
+    warc.archive_pages(spark, spark.createDataFrame([(4, "http://a", "page 4")], "page_id long, url string, html string"), other)
+    digest = "unhex(sha1('page 4')) payload_digest"
+    spark.read.format("warc").load(other).selectExpr("record_id", "record_type", "target_uri", "refers_to", digest, "payload_bytes", "payload").write.format("warc").mode("overwrite").save(path)
+    assert [r.record_id for r in read().collect()] == ["urn:page:4"]
