@@ -39,10 +39,14 @@ UNSEEN = 7.0
 LETTERS = Alphabet(NO_LETTERS, lower=True)
 
 
+def highest_hash(rows: int, wanted: int) -> int:
+    """The 64-bit hash up to which about ``wanted`` of so many rows lie."""
+    return min(2**64 * wanted // max(rows, 1), 2**64 - 1) - 2**63
+
+
 def sampled(labelled: DataFrame, max_docs: int) -> DataFrame:
     """About ``max_docs`` of the rows, chosen by a hash of the id, or all if there are fewer."""
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return labelled.where(F.xxhash64("doc_id") <= highest_hash(labelled.count(), max_docs))
 
 
 def least_counts(spread: list[Row], max_terms: int) -> list[tuple[str, bool, int]]:
@@ -119,7 +123,7 @@ def fit_languages(labelled: DataFrame, max_docs: int = MAX_DOCS, max_terms: int
     terms = []
     for size in range(LONGEST + 1):
         own = kept.filter(pc.equal(kept["size"], size))
-        hashes, at = np.unique(LETTERS.hash(own["term"].to_pylist()), return_inverse=True)
+        hashes, at = np.unique(LETTERS.hash(own["term"]), return_inverse=True)
         counts = np.zeros((len(hashes) + 1, len(languages)))
         np.add.at(counts, (at, np.array([column[x] for x in own["lang"].to_pylist()], np.int64)), own["count"].to_numpy())
         with np.errstate(divide="ignore", invalid="ignore"):

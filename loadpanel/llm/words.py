@@ -66,9 +66,10 @@ class Alphabet:
         if lower:
             self.value[65:91] = self.value[97:123]
 
-    def hash(self, strings: list[str]) -> np.ndarray:
+    def hash(self, strings: list[str] | pa.ChunkedArray) -> np.ndarray:
         """The hash that each string has as a word."""
-        offsets, data = text_buffer(pa.array(strings, pa.large_string()))
+        column = strings.combine_chunks() if isinstance(strings, pa.ChunkedArray) else pa.array(strings, pa.large_string())
+        offsets, data = text_buffer(column)
         return range_hashes(self.value[data], offsets[:-1], offsets[1:])
 
 

@@ -36,6 +36,13 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(known, nothing).collect()} == {"und"}
 
 
+def test_samples_keep_their_size_however_long_the_table():
+    for rows in (20_000, 50_000_000_000, 10**15):
+        share = (language_id.highest_hash(rows, 10_000) + 2**63) / 2**64
+        assert abs(share * rows - 10_000) < 1
+    assert language_id.highest_hash(9_999, 10_000) == language_id.highest_hash(0, 10_000) == 2**63 - 1
+
+
 def test_rare_language_keeps_its_words(spark):
     # invented words stand for a common and a rare language that share one word
     common, rare = [f"ka{i}" for i in range(10, 40)], [f"mo{c}" for c in "abcdefgh"]
