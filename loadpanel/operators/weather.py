@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadpanel.functions.columns import epoch_to_local, flag
@@ -105,6 +105,20 @@ def join_weather(fact: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def latest_weather(weather: DataFrame, hours: DataFrame) -> DataFrame:
+    """Weather at the ``timestamp_hour`` of each distinct ``city, timestamp_hour`` of ``hours``, or the latest before it.
+
+    Each measure is looked up on its own, so a missing one doesn't hide the
+    others.  Both tables are small: two cities by the hours of the period.
+    """
+    asked = hours.select("city", "timestamp_hour", F.lit(True).alias("_asked")).distinct()
+    known = weather.select("city", "timestamp_hour", *MEASURES, F.lit(False).alias("_asked"))
+    so_far = Window.partitionBy("city").orderBy("timestamp_hour", "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    filled = known.unionByName(asked, allowMissingColumns=True).withColumns({m: F.last(m, ignorenulls=True).over(so_far) for m in MEASURES})
+    found = filled.where("_asked").drop("_asked")
+    return found.withColumn("is_raining", flag(F.col("precipitation_mm") > 0)).select(*WEATHER_COLUMNS)
+
+
 def city_key(city: str) -> str:
     """Column-name suffix of a city: lower case with non-alphanumerics as underscores."""
     return "".join(ch if ch.isalnum() else "_" for ch in city.lower())

@@ -269,6 +269,22 @@ class LoadStages:
         """The 40-column feature table: keys, target, year and the 36 inputs, complete rows only."""
         return self.feature_rows.select(*features.FEATURE_TABLE_COLUMNS).dropna()
 
+    def next_rows(self, stations: DataFrame) -> DataFrame:
+        """The 36 inputs of the hour after each station's last row, complete rows only.
+
+        ``stations`` holds the codes and scaled capacities of the model that
+        will read them.
+        """
+        last = self.trimmed.groupBy("customer_id").agg(F.max("timestamp_hour").alias("last_hour"))
+        ahead = last.withColumn("timestamp_hour", F.col("last_hour") + F.expr("interval 1 hour"))
+        rows = self.modelling.select("customer_id", "timestamp_hour", "target").unionByName(ahead, allowMissingColumns=True)
+        lagged = features.lag_and_rolling(rows).where("last_hour is not null")
+        known = stations.join(self.categories.select("customer_id", "city"), "customer_id", "left")
+        with_station = features.cyclical_features(cleaning.calendar_fields(lagged, self.tables.holidays)).join(known, "customer_id")
+        hours = with_station.select(weather.weather_city().alias("city"), "timestamp_hour")
+        with_weather = weather.join_weather(with_station, weather.latest_weather(self.weather, hours))
+        return features.derived_features(with_weather).select("customer_id", "last_hour", "timestamp_hour", *features.FEATURES).dropna()
+
     @cached_property
     def complete(self) -> DataFrame:
         """Modelling rows whose weekly lag exists, with their train/test split."""

@@ -74,12 +74,18 @@ def save_stage(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataF
     return spark.read.parquet(path)
 
 
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table whose path came from :func:`scratch_dir`."""
+    _made.remove(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def release_stages(spark: SparkSession) -> None:
     """Delete the intermediate tables that this process has saved so far.
 
     Call it once their results are written: DataFrames built on them can no
     longer be read.
     """
-    while _made:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    for path in list(_made):
+        remove_stage(spark, path)

@@ -2,10 +2,13 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from loadpanel.operators import boosting, saved_models
 from loadpanel.operators import models as mdl
+from loadpanel.operators.features import FEATURES
+from loadpanel.operators.weather import latest_weather
+from loadpanel.plans.stages import LoadStages
 
 FEATS = ["a", "b", "c"]
 
@@ -34,35 +37,94 @@ def test_ridge_matches_closed_form(spark):
     assert lr.intercept == pytest.approx(y.mean() - mu @ coef, rel=1e-4)
 
 
-def test_saved_model_scores_identically(spark, tmp_path):
+def stations_of(df):
+    return df.select("customer_id").distinct().withColumn("city_code", F.lit(1))
+
+
+@pytest.mark.parametrize("kind", ["ridge", "trees", "mean", "last day"])
+def test_saved_models_score_identically(spark, tmp_path, kind):
     df, _, _ = planted(spark, n=200)
-    model = mdl.fit_ridge(df, features=FEATS)
-    before = mdl.predict_regression(model, df, FEATS).orderBy("timestamp_hour").collect()
-    model.write().overwrite().save(str(tmp_path / "ridge"))
-    after = mdl.predict_regression(PipelineModel.load(str(tmp_path / "ridge")), df, FEATS)
-    assert before == after.orderBy("timestamp_hour").collect()
+    df = df.withColumn("load_lag_24h", F.col("a"))
+    model = {
+        "ridge": lambda: mdl.fit_ridge(df, features=FEATS),
+        "trees": lambda: mdl.fit_gbt_regressors(df, None, [mdl.preset("leaves", max_trees=10)], FEATS)[0],
+        "mean": lambda: saved_models.StationHourMean.fit(df),
+        "last day": saved_models.LastDay,
+    }[kind]()
+    path = saved_models.save_model(spark, kind, model, stations_of(df), str(tmp_path / "model"))
+    name, again, stations = saved_models.load_model(spark, path)
+    before, after = (sorted(mdl.predict_regression(m, df, FEATS).collect()) for m in (model, again))
+    assert (name, before) == (kind, after)
     assert all(r["predicted"] >= 0 for r in before)
+    assert stations.count() == 5
+
+
+def test_boosting_stops_early_and_keeps_the_best_round(spark):
+    df, _, y = planted(spark, n=900)
+    fit, valid = df.filter("customer_id < 4"), df.filter("customer_id = 4")
+    fast = mdl.preset("depth", step_size=0.5, max_trees=200, patience=10, side_by_side=2, min_rows=5)
+    one, two = mdl.fit_gbt_regressors(fit, valid, [fast, mdl.preset("leaves", max_trees=3, side_by_side=1)], FEATS)
+    best = int(np.argmin(one.errors))
+    assert len(one.trees) == 2 * best and len(one.errors) == best + 10 // 2 + 1 < 100
+    assert len(two.trees) == 3 and len(two.errors) == 4
+    scored = mdl.predict_regression(one, valid, FEATS).toPandas()
+    raw = one.transform(valid).select("target", "raw_prediction").toPandas()
+    assert ((raw.target - raw.raw_prediction) ** 2).mean() == pytest.approx(one.errors[best], rel=1e-9)
+    assert (scored.actual - scored.predicted).abs().mean() < 0.5 * np.abs(y - y.mean()).mean()
+    assert max(zip(one.gains, FEATS))[1] == "b"
+
 
+def test_first_split_is_the_best_one(spark):
+    """One tree of one level against all cuts tried by hand."""
+    df, x, y = planted(spark, n=300)
+    stump = mdl.preset("depth", max_depth=1, max_trees=1, side_by_side=1, step_size=1.0, min_rows=1)
+    model = mdl.fit_gbt_regressors(df, None, [stump], FEATS)[0]
+    tree, rest = model.trees[0], y - y.mean()
 
-def test_boosted_beats_mean_on_planted_signal(spark):
-    df, _, y = planted(spark, n=500)
-    fit, valid = df.filter("timestamp_hour < '2022-01-18'"), df.filter("timestamp_hour >= '2022-01-18'")
-    p = mdl.preset("depth", max_trees=15, patience=5)
-    model, rounds, errors = mdl.fit_gbt_regressor(fit, valid, p, FEATS)
-    assert 1 <= rounds <= 15 and len(errors) == 15
-    scored = mdl.predict_regression(model, valid, FEATS)
-    mae = scored.select(F.avg(F.abs(F.col("actual") - F.col("predicted")))).first()[0]
-    base = valid.select(F.avg(F.abs(F.col("target") - F.lit(float(np.mean(y)))))).first()[0]
-    assert mae < base
+    def gain(k, edge):
+        left = x[:, k] <= edge
+        return sum(rest[side].sum() ** 2 / (side.sum() + boosting.SHRINK) for side in (left, ~left) if side.any())
+
+    best = max((gain(k, edge), k, edge) for k in range(3) for edge in model.edges[k])
+    assert (tree.feature[0], model.edges[tree.feature[0]][tree.bin[0]]) == best[1:]
+    left = x[:, best[1]] <= best[2]
+    assert tree.value[1:3] == pytest.approx([rest[s].sum() / (s.sum() + boosting.SHRINK) for s in (left, ~left)])
 
 
 def test_level_classifier_probabilities(spark):
     df, _, _ = planted(spark, n=400)
     df = df.withColumn("target", F.abs(F.col("target")) * 3)
-    clf = mdl.fit_level_classifier(df, None, mdl.preset("leaves", max_trees=5, patience=5), None, FEATS)
+    clf = mdl.fit_level_classifiers(df, None, [mdl.preset("leaves", max_trees=25, step_size=0.3)], mdl.class_weights(df), FEATS)[0]
     out = mdl.score_classifier(clf, df).collect()
     for r in out:
         probs = r["probabilities"]
         assert len(probs) == 4 and all(p >= 0 for p in probs)
         assert sum(probs) == pytest.approx(1.0, abs=1e-6)
         assert r["predicted_level"] == int(np.argmax(probs))
+    found = [[r.predicted_level == level for r in out if r.actual_level == level] for level in range(4)]
+    recalls = [np.mean(f) for f in found if f]
+    assert np.mean(recalls) > 0.6  # balanced weights: each level counts alike
+
+
+def test_next_rows_equal_the_feature_table_on_a_past_hour(spark, sf0001):
+    """Forecast inputs at some hour, built from the rows before it, are those that the feature table has there."""
+    full, past = LoadStages(spark, sf0001), LoadStages(spark, sf0001)
+    hour = "timestamp_ntz '2022-03-10 17:00'"
+    past.__dict__.update(modelling=full.modelling.where(f"timestamp_hour < {hour}"), trimmed=full.trimmed.where(f"timestamp_hour < {hour}"))
+    stations = full.codes.join(full.norms, "customer_id")
+    found = {r.customer_id: r.asDict() for r in past.next_rows(stations).collect()}
+    expected = {r.customer_id: r.asDict() for r in full.feature_table.where(f"timestamp_hour = {hour}").select("customer_id", *FEATURES).collect()}
+    both = set(found) & set(expected)
+    assert both
+    for i in both:
+        for name in FEATURES:
+            assert found[i][name] == pytest.approx(expected[i][name], rel=1e-9, abs=1e-9), name
+
+
+def test_latest_weather_looks_back_for_each_measure(spark):
+    at = lambda h: dt.datetime(2022, 1, 1, h)
+    kinds = "timestamp_hour timestamp_ntz, city string, temperature_c double, humidity_pct double, precipitation_mm double, wind_speed_kmh double, cloud_cover_pct double, is_raining boolean"
+    weather = spark.createDataFrame([(at(1), "A", 1.0, 2.0, 3.0, 4.0, 5.0, True), (at(2), "A", 9.0, None, 0.0, 4.0, 5.0, False), (at(2), "B", 7.0, 7.0, 7.0, 7.0, 7.0, True)], kinds)
+    hours = spark.createDataFrame([("A", at(1)), ("A", at(5)), ("A", at(5)), ("B", at(1))], "city string, timestamp_hour timestamp_ntz")
+    found = {(r.city, r.timestamp_hour.hour): tuple(r)[2:] for r in latest_weather(weather, hours).collect()}
+    assert found == {("A", 1): (1.0, 2.0, 3.0, 4.0, 5.0, True), ("A", 5): (9.0, 2.0, 0.0, 4.0, 5.0, False), ("B", 1): (None,) * 5 + (False,)}
