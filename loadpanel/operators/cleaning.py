@@ -130,6 +130,37 @@ def fill_and_clamp(df: DataFrame, limit: int = 3) -> DataFrame:
     )
 
 
+def gap_report(filled: DataFrame) -> DataFrame:
+    """Runs of missing hours of each station, and how much of them :func:`fill_and_clamp` filled.
+
+    Rows after the same number of measured ones belong to one run, so a first
+    aggregate gives one row for each run, and a second the stations.
+    """
+    missing = F.col("load_kwh_hourly").isNull()
+    measured = F.count_if(~missing).over(station_window().rowsBetween(Window.unboundedPreceding, 0))
+    runs = filled.withColumn("_measured", measured).groupBy("customer_id", "_measured").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(missing).alias("_length"),
+        F.count_if(missing & F.col("imputed_ffill")).alias("_filled"),
+        F.min("timestamp_hour").alias("_from"),
+        F.max("timestamp_hour").alias("_to"),
+    )
+    stations = runs.groupBy("customer_id").agg(
+        F.sum("_rows").alias("hours"),
+        F.sum("_length").alias("missing_hours"),
+        F.count_if(F.col("_length") > 0).alias("gap_runs"),
+        F.max("_length").alias("longest_run"),
+        F.count_if(F.col("_length") > 3).alias("runs_over_3"),
+        F.sum("_filled").alias("filled_hours"),
+        (F.timestamp_diff("HOUR", F.min("_from"), F.max("_to")) + 1).alias("_clock_hours"),
+    )
+    return stations.select(
+        "customer_id", "hours", "missing_hours", "gap_runs", "longest_run", "runs_over_3", "filled_hours",
+        F.when(F.col("missing_hours") > 0, F.col("filled_hours") / F.col("missing_hours")).alias("filled_share"),
+        (F.col("_clock_hours") - F.col("hours")).alias("absent_hours"),
+    )
+
+
 def outlier_flags(df: DataFrame, z: float = 4.0, k: float = 1.5) -> DataFrame:
     """Station statistics over the baseline slice and the two outlier rules.
 

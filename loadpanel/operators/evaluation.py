@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadpanel.functions.columns import LEVEL_NAMES, LOAD_BINS, demand_level, level_name, load_bin
-from loadpanel.operators.positions import medians
+from loadpanel.operators.positions import medians, quantiles
 
 CLASS_COLUMNS = [f"f1_{n.lower()}" for n in LEVEL_NAMES]
 CLASS_METRICS = ["accuracy", "macro_f1", "weighted_f1"] + CLASS_COLUMNS
@@ -264,6 +264,25 @@ def calibration(scored: DataFrame, by: list[str], min_count: int = 100) -> DataF
     )
 
 
+def calibration_by_member(scored: DataFrame, by: list[str], member: str) -> DataFrame:
+    """Confidence against accuracy for each ``member`` of a group and confidence bin, with the member's totals beside them."""
+    rows = scored.filter(F.col("level_probs").isNotNull()).withColumn("_conf", confidence()).withColumn("bin", calibration_bin(F.col("_conf")))
+    right = (F.col("actual_level") == F.col("predicted_level")).cast("double")
+    bins = rows.where("bin is not null").groupBy(*by, member, "bin").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("_conf").alias("_sure"), F.sum(right).alias("_right")
+    )
+    whole = Window.partitionBy(*by, member)
+    total = F.sum("count").over(whole)
+    return bins.select(
+        *by, member, "bin", "count",
+        (F.col("_sure") / F.col("count")).alias("mean_confidence"),
+        (F.col("_right") / F.col("count")).alias("accuracy"),
+        ((F.col("_sure") - F.col("_right")) / F.col("count")).alias("overconfidence"),
+        total.alias("station_rows"),
+        ((F.sum("_sure").over(whole) - F.sum("_right").over(whole)) / total).alias("station_overconfidence"),
+    )
+
+
 def accuracy_by_time(scored: DataFrame, by: list[str], ts: str = "target_hour") -> DataFrame:
     right = (F.col("actual_level") == F.col("predicted_level")).cast("double")
     hour = F.hour(ts)
@@ -283,3 +302,27 @@ def metrics_long(metrics: DataFrame, by: list[str]) -> DataFrame:
     """Classification metric columns as (metric, value) rows."""
     pairs = ", ".join(f"'{m}', {m}" for m in CLASS_METRICS)
     return metrics.selectExpr(*by, f"stack({len(CLASS_METRICS)}, {pairs}) as (metric, value)")
+
+
+def error_ranges(scored: DataFrame, by: list[str], past: Column, share: float = 0.8) -> DataFrame:
+    """Range around each later forecast that held ``share`` of the group's past actual values.
+
+    Groups are those of ``by`` and of the forecast's demand level.  Only rows
+    that are ``past`` teach a range, and only the others get one.
+    """
+    rows = scored.withColumns({"_level": demand_level(F.greatest("predicted", F.lit(0.0))), "_past": past})
+    tails = {"_low": (1 - share) / 2, "_high": (1 + share) / 2}
+    errors = quantiles(rows.where("_past"), [*by, "_level"], F.col("actual") - F.col("predicted"), tails)
+    bound = lambda error: F.when(F.col(error).isNotNull(), F.greatest(F.col("predicted") + F.col(error), F.lit(0.0)))
+    ranged = rows.where("not _past").join(errors, [*by, "_level"], "left").withColumns({"lower": bound("_low"), "upper": bound("_high")})
+    within = (F.col("actual") >= F.col("lower") - 1e-9) & (F.col("actual") <= F.col("upper") + 1e-9)
+    return ranged.withColumn("covered", within).drop("_level", "_past", "_low", "_high")
+
+
+def sample_per_group(df: DataFrame, by: list[str], keys: list[str], n: int, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` rows of each group, or all if it has no more: those with the smallest seeded hash of their keys.
+
+    The choice depends on neither the order nor the partitions of the rows.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), *by, *keys))
+    return top_k_per_group(hashed, by, [F.col("_hash"), *map(F.col, keys)], n, salt_col="_hash").drop("_hash", "rank")

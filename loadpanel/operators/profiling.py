@@ -327,3 +327,40 @@ def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     ]
     one = df.agg(F.array(*structs).alias("all"))
     return one.select(F.explode("all").alias("s")).select("s.*")
+
+
+def event_response(flagged: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Load that each station saved in demand-response hours, against comparable days without an event.
+
+    Comparable hours are those of the same station, hour of day, year and
+    month on the same side of weekday and weekend.  An event hour shares these
+    keys with its baseline, so one aggregate holds both and nothing is joined
+    hour by hour.
+    """
+    day = F.to_date("timestamp_hour")
+    event_days = hourly.where("is_dr_event").select("customer_id", day.alias("_day")).distinct().withColumn("_event_day", F.lit(True))
+    measured = flagged.where("not load_flag_outlier and load_kwh_hourly is not null").select(
+        "customer_id", "timestamp_hour", "is_dr_event", F.col("load_kwh_clean").alias("_load"), day.alias("_day")
+    )
+    known = measured.join(event_days, ["customer_id", "_day"], "left")
+    keys = {"_hour": F.hour("timestamp_hour"), "_month": F.trunc("_day", "month"), "_weekend": F.weekday("_day") >= 5}
+    groups = known.groupBy("customer_id", *(c.alias(k) for k, c in keys.items())).agg(
+        F.count_if("is_dr_event").alias("_events"),
+        F.sum(F.when(F.col("is_dr_event"), F.col("_load"))).alias("_sum"),
+        F.avg(F.when(F.col("_event_day").isNull(), F.col("_load"))).alias("_baseline"),
+    ).where("_events > 0")
+    matched = F.col("_baseline").isNotNull()
+    stations = groups.groupBy("customer_id").agg(
+        F.sum("_events").alias("event_hours"),
+        F.coalesce(F.sum(F.when(matched, F.col("_events"))), F.lit(0)).cast("bigint").alias("matched_hours"),
+        F.sum(F.when(matched, F.col("_sum"))).alias("_load"),
+        F.sum(F.when(matched, F.col("_baseline") * F.col("_events"))).alias("_expected"),
+    )
+    saved = F.col("_expected") - F.col("_load")
+    return stations.select(
+        "customer_id", "event_hours", "matched_hours",
+        F.try_divide("_load", "matched_hours").alias("event_mean_kwh"),
+        F.try_divide("_expected", "matched_hours").alias("baseline_mean_kwh"),
+        saved.alias("reduction_kwh"),
+        F.try_divide(100.0 * saved, F.col("_expected")).alias("reduction_pct"),
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loadpanel.functions.columns import demand_level
 from loadpanel.operators import evaluation as ev
 from loadpanel.operators.positions import sum_before
-from loadpanel.plans.stages import LoadStages
+from loadpanel.plans.stages import LoadStages, save_stage
+from loadpanel.sources.sinks import write_report
 
 FORECAST_COLUMNS = [
     "customer_id", "model", "target_hour", "forecast_id", "issued_at", "actual",
@@ -197,3 +198,31 @@ def regression_vs_classifier(spark: SparkSession, data_dir: str, level_model: st
         "regression_model", "metric", "rows", "regression_value", "classifier_value",
         (F.col("classifier_value") - F.col("regression_value")).alias("improvement"),
     )
+
+
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, cutoff: str = "2022-10-01 00:00:00", report_dir: str | None = None
+) -> DataFrame:
+    """An 80 % range for each forecast from ``cutoff`` on, learned from the provider's errors before it.
+
+    The share of actual loads inside their range is reported per provider in ``report_dir``.
+    """
+    past = F.col("target_hour") < F.lit(cutoff).cast("timestamp_ntz")
+    ranged = ev.error_ranges(_kwh_rows(spark, data_dir), ["model"], past).select(
+        "model", "customer_id", "target_hour", "predicted_kwh", "actual", "lower", "upper", "covered"
+    )
+    if report_dir:
+        ranged = save_stage(spark, ranged, "forecast-intervals")
+        write_report(ranged.groupBy("model").agg(F.avg(F.col("covered").cast("double")).alias("covered_share")), report_dir)
+    return ranged
+
+
+def actual_vs_predicted_sample(spark: SparkSession, data_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """``n`` forecast hours of each provider for a scatter plot."""
+    drawn = ev.sample_per_group(_kwh_rows(spark, data_dir), ["model"], ["customer_id", "target_hour"], n, seed)
+    return drawn.select("model", "customer_id", "target_hour", "actual", "predicted_kwh", (F.col("actual") - F.col("predicted_kwh")).alias("residual"))
+
+
+def demand_level_calibration_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence against accuracy of level forecasts for each station and confidence bin."""
+    return ev.calibration_by_member(_level_rows(spark, data_dir), ["model"], "customer_id")

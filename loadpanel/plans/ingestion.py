@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from loadpanel.operators import geo, weather
 from loadpanel.plans.stages import LoadStages
+from loadpanel.sources import meter_files
+from loadpanel.sources.tables import Tables
 
 
 def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +101,8 @@ def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     st = LoadStages(spark, data_dir)
     means = st.hourly.groupBy("customer_id").agg(F.avg("load_kwh_hourly").alias("mean_load_kwh"))
     return geo.station_map(st.coordinates, st.categories, means)
+
+
+def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What re-sent meter files filled, changed or withdrew in each station-month."""
+    return meter_files.delivery_revisions(Tables(spark, data_dir).meter_lines)

@@ -214,3 +214,9 @@ def dr_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("dr_rows"), F.lit(0)).cast("bigint").alias("dr_rows"),
         F.coalesce(F.col("normal_rows"), F.lit(0)).cast("bigint").alias("normal_rows"),
     )
+
+
+def dr_response_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load reduction of each station in its demand-response hours."""
+    st = LoadStages(spark, data_dir)
+    return prof.event_response(st.flagged, st.hourly)

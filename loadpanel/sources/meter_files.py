@@ -159,3 +159,42 @@ def read_meter_csv(spark, folder: str, pattern: str = "*.csv") -> DataFrame:
     return exploded.select(
         "path", "delivered_at", (F.col("pos") + 1).cast("int").alias("line_no"), "text"
     ).filter(~((F.col("text") == "") & (F.col("line_no") > 2)))
+
+
+def delivery_revisions(meter_lines: DataFrame) -> DataFrame:
+    """How re-sent files changed each station-month between their first and their final delivery.
+
+    A day's final delivery is the one that :func:`meter_readings` keeps; its
+    first is the earliest (ties: smallest path).  Cells are paired by slot and
+    counted as filled, changed or withdrawn.  One aggregate finds both
+    deliveries of a day, and only days that were re-sent carry their text on.
+    """
+    lines = meter_lines.select("path", "delivered_at", "line_no", "text")
+    days = day_lines(lines).withColumn("day", ymd_date(F.col("reading_date"))).where("customer_id is not null and day is not null")
+    first = F.min(F.struct("delivered_at", "path", (-F.col("line_no")).alias("_line"), "text"))
+    final = F.max(F.struct("delivered_at", "path", "line_no", "text"))
+    sent = days.groupBy("customer_id", "day").agg(
+        first.alias("first"), final.alias("final"), (F.min("path") != F.max("path")).alias("resent")
+    )
+    headers = parse_headers(lines).select("path", "n_labels")
+    for side in ("first", "final"):
+        own = headers.select(F.col("path").alias(f"{side}_path"), F.col("n_labels").alias(f"{side}_slots"))
+        sent = sent.withColumns({
+            f"{side}_path": F.col(f"{side}.path"), f"{side}_at": F.col(f"{side}.delivered_at"), f"{side}_text": F.when(F.col("resent"), F.col(f"{side}.text")),
+        }).drop(side).join(own, f"{side}_path", "left")
+
+    def numbers(side: str):
+        cells = F.slice(F.split(F.col(f"{side}_text"), ","), 2, F.coalesce(F.col(f"{side}_slots"), F.lit(0)))
+        return F.transform(F.coalesce(cells, F.array().cast("array<string>")), lambda cell: to_number(cell)).alias(side)
+
+    pairs = sent.select("*", F.arrays_zip(numbers("first"), numbers("final")).alias("cells"))
+    count = lambda test: F.sum(F.size(F.filter("cells", lambda c: test(c["first"], c["final"])))).cast("bigint")
+    return pairs.groupBy("customer_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if("resent").alias("resent_days"),
+        count(lambda a, b: a.isNull() & b.isNotNull()).alias("cells_filled"),
+        count(lambda a, b: a != b).alias("cells_changed"),
+        count(lambda a, b: a.isNotNull() & b.isNull()).alias("cells_withdrawn"),
+        F.min("first_at").alias("first_delivered_at"),
+        F.max("final_at").alias("final_delivered_at"),
+    )
