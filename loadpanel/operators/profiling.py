@@ -2,11 +2,9 @@
 
 All of these are aggregations that Spark runs as a partial (map-side)
 aggregate followed by a final one, so the shuffle carries one row per group
-and partition, never the raw rows.  Exact percentiles (Spark's
-``percentile``) keep a value-to-count map per group: their memory grows with
-the number of *distinct* values, which is small for metered kWh with two
-decimals; :func:`approx_quantiles` is the bounded-memory alternative for
-columns with many distinct values.
+and partition, never the raw rows.  Exact percentiles over the whole table come
+from :mod:`loadpanel.operators.positions`, which spreads the distinct values
+over tasks; :func:`approx_quantiles` is quicker and keeps a sketch per group.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadpanel.functions.columns import safe_ratio
+from loadpanel.operators.positions import quantiles
+from loadpanel.session import save_stage
 
 PERCENTILES = [0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99]
 
@@ -100,33 +100,16 @@ def table_profile(df: DataFrame, key: str = "customer_id", ts: str = "timestamp_
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each column, one row per column."""
-    stats = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        stats.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"),
-                q.alias("q"),
-                F.max(x).alias("max"),
-            ).alias(f"s{i}")
-        )
-    one = df.agg(*stats)
-    long = one.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(cols))])).alias("s"))
-    return long.select(
-        "s.column_name",
-        "s.count",
-        "s.mean",
-        "s.std",
-        "s.min",
-        F.col("s.q")[0].alias("q25"),
-        F.col("s.q")[1].alias("median"),
-        F.col("s.q")[2].alias("q75"),
-        "s.max",
+    pairs = ", ".join(f"'{c}', cast(`{c}` as double)" for c in cols)
+    long = save_stage(df.sparkSession, df.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, value)").where("value is not null"), "columns")
+    x = F.col("value")
+    moments = long.groupBy("column_name").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")
+    )
+    quartiles = quantiles(long, ["column_name"], x, {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return names.join(moments, "column_name", "left").join(quartiles, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "q25", "median", "q75", "max"
     )
 
 
@@ -147,23 +130,16 @@ def with_shares(counts: DataFrame, by: str = "column_name") -> DataFrame:
 
 def distribution(df: DataFrame, value: str, key: str = "customer_id") -> DataFrame:
     """Exact percentiles, zero share, negative count and the 95th percentile of per-key means."""
+    rows = save_stage(df.sparkSession, df.select(key, value), "values")
     x = F.col(value)
-    one = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile(x, F.array(*[F.lit(p) for p in PERCENTILES])).alias("_q"),
-        F.count_if(x == 0).alias("_zeros"),
-        F.count_if(x < 0).alias("negative_count"),
-    )
-    means = df.groupBy(key).agg(F.avg(value).alias("_m")).agg(
-        F.percentile("_m", F.lit(0.95)).alias("p95_station_mean")
-    )
-    out = with_scalars(one, means)
-    empty = F.col("rows") == 0
-    return out.select(
+    one = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(x == 0).alias("_zeros"), F.count_if(x < 0).alias("negative_count"))
+    percentiles = quantiles(rows, [], x, {pct_name(p): p for p in PERCENTILES})
+    means = quantiles(rows.groupBy(key).agg(F.avg(value).alias("_mean")), [], F.col("_mean"), {"p95_station_mean": 0.95})
+    return with_scalars(with_scalars(one, percentiles), means).select(
         "rows",
-        *[F.col("_q")[i].alias(pct_name(p)) for i, p in enumerate(PERCENTILES)],
+        *map(pct_name, PERCENTILES),
         safe_ratio(F.col("_zeros"), F.col("rows")).alias("zero_share"),
-        F.when(~empty, F.col("negative_count")).alias("negative_count"),
+        F.when(F.col("rows") > 0, F.col("negative_count")).alias("negative_count"),
         "p95_station_mean",
     )
 
