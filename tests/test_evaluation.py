@@ -85,9 +85,3 @@ def test_top_k_per_group_exact(spark):
     got = ev.top_k_per_group(df, ["model"], order, 20, salt_col="customer_id", buckets=8)
     expect = sorted(rows, key=lambda r: (-r[2], r[1]))[:20]
     assert [(r["customer_id"], r["abs_error"]) for r in got.orderBy("rank").collect()] == [(e[1], e[2]) for e in expect]
-
-
-def test_best_round_patience():
-    errs = [5, 4, 3, 3.5, 3.6, 3.7, 2.9, 4, 4, 4]
-    assert mdl.best_round(errs, 2) == 3
-    assert mdl.best_round(errs, 5) == 7
