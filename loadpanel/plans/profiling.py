@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadpanel.operators import profiling as prof
+from loadpanel.operators.clustering import CLUSTERS, cluster_profiles, daily_profiles
 from loadpanel.operators.weather import MEASURES
 from loadpanel.plans.stages import LoadStages
 
@@ -104,6 +105,11 @@ def station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_load_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = 42) -> DataFrame:
+    """Natural groups of stations by the shape of their daily load, whatever its size."""
+    return cluster_profiles(daily_profiles(LoadStages(spark, data_dir).profile_slice), k, seed)
+
+
 def busiest_quietest_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k stations with the highest and the k with the lowest mean clean load."""
     per = prof.station_profile(LoadStages(spark, data_dir).profile_slice)
