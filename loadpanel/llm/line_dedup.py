@@ -8,10 +8,15 @@ id; all its lines elsewhere go.
 Method: levelled sorted runs.  Documents come in batches, the largest ids
 first.  Each batch is reduced to its line hashes, which are merge-joined
 against the runs written so far: hashes without a match are new, and the batch
-that brings them holds their final document.  The batch is then added as a run
-of its own, and once ``fanout`` runs stand on a level they are compacted into
-one run of the next.  Runs are tables bucketed and sorted by hash, so neither a
-merge nor a compaction deals old runs out again.
+that brings them settles their final document.  Later batches only add to their
+count.  The batch is then added as a run of its own, and once ``fanout`` runs
+stand on a level they are compacted into one run of the next.  Runs are tables
+bucketed and sorted by hash, so neither a merge nor a compaction deals old runs
+out again.
+
+Lines are then looked up among the repeated hashes.  The few that make up a
+thousandth of all lines or more are broadcast, so no task gets all copies of a
+very common line.
 
 Defined results: a null or empty text is one empty line.  A row without an id
 keeps all its lines and counts for none.  Rows with the same id count as one
@@ -26,11 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadpanel.plans.stages import save_stage
-from loadpanel.session import scratch_dir
+from loadpanel.session import remove_stage, scratch_dir
 
 MIN_CHARS = 20
 MIN_DOCS = 3
 BATCHES = 4
+COMMON = 1000  # at most this many hashes can each make up 1/COMMON of all lines
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 KEY = ["high", "low"]
@@ -44,9 +50,11 @@ def line_key(line: Column) -> Column:
 
 
 class LineRuns:
-    """Runs of line hashes by level.  Each row holds a hash, the number of documents and the largest id.
+    """Runs of line hashes by level.
 
-    A row is ``known`` if an older run already had its hash.
+    Each row holds a hash, the number of documents and ``last_doc``, the largest
+    id.  Only the batch that brought a hash first names that document; in the
+    runs of later batches it is null.
     """
 
     def __init__(self, spark: SparkSession, fanout: int = 3):
@@ -54,10 +62,12 @@ class LineRuns:
         self.fanout = fanout
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = []
+        self.written: dict[str, str] = {}
 
     def _write(self, rows: DataFrame) -> DataFrame:
-        name = f"line_run_{uuid.uuid4().hex}"
-        rows.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", scratch_dir(self.spark, "line-run")).saveAsTable(name)
+        name, path = f"line_run_{uuid.uuid4().hex}", scratch_dir(self.spark, "line-run")
+        self.written[name] = path
+        rows.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", path).saveAsTable(name)
         return self.spark.table(name)
 
     def add(self, lines: DataFrame) -> None:
@@ -69,9 +79,10 @@ class LineRuns:
         older = [run for level in self.levels for run in level]
         fresh = batch
         for run in older:
-            fresh = fresh.join(run.where("not known"), KEY, "left_anti")
-        again = batch.join(fresh.select(*KEY), KEY, "left_anti") if older else batch.limit(0)
-        self._push(0, self._write(fresh.withColumn("known", F.lit(False)).union(again.withColumn("known", F.lit(True)))))
+            fresh = fresh.join(run.where("last_doc is not null"), KEY, "left_anti")
+        if older:
+            batch = batch.drop("last_doc").join(fresh.drop("docs"), KEY, "left")
+        self._push(0, self._write(batch))
 
     def _push(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
@@ -84,14 +95,24 @@ class LineRuns:
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
-        rows = runs[0]
+        merged = runs[0]
         for run in runs[1:]:
-            rows = rows.union(run)
-        return rows.groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"), F.min("known").alias("known"))
+            other = run.withColumnsRenamed({"docs": "other_docs", "last_doc": "other_last"})
+            docs = F.coalesce("docs", F.lit(0)) + F.coalesce("other_docs", F.lit(0))
+            # at most one of the two names the document
+            merged = merged.join(other, KEY, "full").select(*KEY, docs.alias("docs"), F.coalesce("last_doc", "other_last").alias("last_doc"))
+        return merged
 
     def lines(self) -> DataFrame:
         """Every hash once, with its number of documents and the largest id."""
-        return self._merged([run for level in self.levels for run in level]).drop("known")
+        return self._merged([run for level in self.levels for run in level])
+
+    def close(self) -> None:
+        """Delete all runs."""
+        for name, path in self.written.items():
+            self.spark.sql(f"DROP TABLE {name}")
+            remove_stage(self.spark, path)
+        self.levels, self.written = [], {}
 
 
 def _id_ranges(lines: DataFrame, batches: int) -> list[Column]:
@@ -127,8 +148,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_chars: int = M
     for batch in _id_ranges(lines, batches):
         runs.add(lines.where(batch).select("doc_id", *KEY).distinct())
 
-    repeated = runs.lines().where(F.col("docs") >= min_docs).select(*KEY, "last_doc")
-    dropped = lines.join(repeated, KEY).where("doc_id < last_doc").groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("dropped"))
+    repeated = save_stage(spark, runs.lines().where(F.col("docs") >= min_docs), "repeated-lines")
+    runs.close()
+    common = F.col("docs") * COMMON >= lines.count()
+    few = F.broadcast(repeated.where(common).drop("docs"))
+    found = lines.join(few, KEY).unionByName(lines.join(few, KEY, "left_anti").join(repeated.where(~common).drop("docs"), KEY))
+    dropped = found.where("doc_id < last_doc").groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("dropped"))
     # both uses of value make Spark split each text once, not once for each line
     found = docs.join(dropped, ["doc_id", "text_key"], "left").withColumn("value", F.split("text", "\n"))
     found = found.withColumn("n_lines", F.size("value").cast("long")).withColumn("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))

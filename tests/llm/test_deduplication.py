@@ -37,6 +37,24 @@ def test_repeated_lines(spark, docs):
     assert {r.row.row for r in found} == {"other"}
 
 
+@pytest.mark.parametrize("common", [1, 10**9])
+def test_repeated_lines_whether_broadcast_or_not(spark, docs, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
+    found = line_dedup.drop_repeated_lines(spark, docs, batches=7).collect()
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in found} == without_repeated_lines(TEXTS, 20, 3)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
+def test_first_batch_with_a_line_settles_its_last_document(spark):
+    runs = line_dedup.LineRuns(spark, fanout=2)
+    for batch in ([(9, 1), (8, 1), (8, 2)], [(7, 1), (6, 3), (5, 3)], [(4, 1), (3, 2), (2, 3)]):
+        runs.add(spark.createDataFrame([(doc, line, line) for doc, line in batch], "doc_id bigint, high bigint, low bigint"))
+    named = [r.last_doc for level in runs.levels for run in level for r in run.collect() if r.last_doc]
+    assert sorted(named) == [6, 8, 9]
+    assert sorted((r.high, r.docs, r.last_doc) for r in runs.lines().collect()) == [(1, 4, 9), (2, 2, 8), (3, 3, 6)]
+    runs.close()
+
+
 @pytest.mark.parametrize(("block", "size", "percent"), [(2_000_000, 4, 85), (100, 5, 80)])
 def test_near_duplicates(spark, docs, monkeypatch, block, size, percent):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
