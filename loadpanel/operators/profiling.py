@@ -340,3 +340,45 @@ def event_response(flagged: DataFrame, hourly: DataFrame) -> DataFrame:
         saved.alias("reduction_kwh"),
         F.try_divide(100.0 * saved, F.col("_expected")).alias("reduction_pct"),
     )
+
+
+def fleet_monthly_peak(loads: DataFrame) -> DataFrame:
+    """Each month's hour with the largest load of all stations together (ties: the earliest).
+
+    ``load_factor`` is the month's mean over its peak: near 1, capacity is used
+    evenly.  ``dr_at_peak`` tells whether any station was in a demand-response
+    event.  Hours without a single load are left out.
+    """
+    hours = loads.groupBy("timestamp_hour").agg(
+        F.round(F.sum("load_kwh_clean"), 6).alias("kwh"),
+        F.count("load_kwh_clean").alias("stations"),
+        F.coalesce(F.bool_or("is_dr_event"), F.lit(False)).alias("dr"),
+    ).where("stations > 0")
+    peak = F.min_by(F.struct("timestamp_hour", "kwh", "stations", "dr"), F.struct(-F.col("kwh"), "timestamp_hour"))
+    months = hours.groupBy(F.date_format("timestamp_hour", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("kwh").alias("mean_kwh"), peak.alias("peak")
+    )
+    return months.select(
+        "month", "hours", "mean_kwh", F.col("peak.timestamp_hour").alias("peak_hour"), F.col("peak.kwh").alias("peak_kwh"),
+        F.col("peak.stations").alias("peak_stations"), (F.col("mean_kwh") / F.nullif("peak.kwh", F.lit(0.0))).alias("load_factor"),
+        F.col("peak.dr").alias("dr_at_peak"),
+    )
+
+
+def group_summary(stations: DataFrame, dimensions: list[str], value: str) -> DataFrame:
+    """Spread of a per-station ``value`` over all stations and within each value of every dimension.
+
+    Each station counts once.  Stations whose category is null form a group of
+    their own.  Quantiles are exact and interpolated linearly.
+    """
+    groups = [F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"))]
+    groups += [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions]
+    rows = stations.select(F.col(value).alias("x"), F.explode(F.array(*groups)).alias("group"))
+    # as text, a null category equals itself in joins
+    rows = rows.withColumn("key", F.to_json("group"))
+    spread = rows.groupBy("key").agg(
+        F.first("group").alias("group"), F.count(F.lit(1)).alias("stations"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
+    )
+    quartiles = quantiles(rows, ["key"], F.col("x"), {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    return spread.join(quartiles, "key").select("group.*", "stations", "mean", "std", "min", "q25", "median", "q75", "max")

@@ -110,6 +110,19 @@ def station_load_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS,
     return cluster_profiles(daily_profiles(LoadStages(spark, data_dir).profile_slice), k, seed)
 
 
+def station_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How mean station load spreads within each business type and each city."""
+    st = LoadStages(spark, data_dir)
+    categories = st.categories.select("customer_id", "business_type", "city")
+    stations = prof.station_profile(st.profile_slice).select("customer_id", "mean_load_kwh").join(categories, "customer_id", "left")
+    return prof.group_summary(stations, ["business_type", "city"], "mean_load_kwh")
+
+
+def fleet_monthly_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's peak hour of the whole fleet, to plan grid capacity and demand-response hours."""
+    return prof.fleet_monthly_peak(LoadStages(spark, data_dir).filled)
+
+
 def busiest_quietest_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k stations with the highest and the k with the lowest mean clean load."""
     per = prof.station_profile(LoadStages(spark, data_dir).profile_slice)
