@@ -2,6 +2,7 @@ import pytest
 from brute_force import SCHEMA, made_up_texts, near_duplicate_groups, rows, without_repeated_lines, without_repeated_passages
 
 from loadpanel.llm import jaccard_join, line_dedup, substring_dedup
+from loadpanel.llm.id_filter import with_membership
 
 TEXTS = made_up_texts()
 
@@ -68,3 +69,20 @@ def test_rows_without_id_and_empty_tables(spark, docs):
         assert substring_dedup.remove_repeated_passages(spark, table).where("n_removed = 0").count() == count
         assert line_dedup.drop_repeated_lines(spark, table).where("n_dropped = 0").count() == count
         assert jaccard_join.join_similar(spark, table).count() == count
+
+
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    texts = [(i, " ".join(f"w{i % 5}x{k}" for k in range(60))) for i in range(200)]  # made up: five texts, forty times each
+    compared = []
+    compare = jaccard_join._compare_tiles
+    monkeypatch.setattr(jaccard_join, "_compare_tiles", lambda spark_docs, members, *rest: compared.append(members.count()) or compare(spark_docs, members, *rest))
+    found = jaccard_join.join_similar(spark, spark.createDataFrame(rows(texts), SCHEMA).repartition(8)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 5 for i, _ in texts}
+    assert compared == [0]
+
+
+def test_membership_keeps_every_known_id_and_few_others(spark):
+    ids = spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id")
+    marked = with_membership(spark.range(3000).withColumnRenamed("id", "doc_id"), ids, "doc_id", "known")
+    known = {r.doc_id for r in marked.where("known").collect()}
+    assert known >= set(range(0, 3000, 3)) and len(known) < 1300
