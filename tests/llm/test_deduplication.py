@@ -2,7 +2,7 @@ import pytest
 from brute_force import SCHEMA, made_up_texts, near_duplicate_groups, rows, without_repeated_lines, without_repeated_passages
 
 from loadpanel.llm import jaccard_join, line_dedup, substring_dedup
-from loadpanel.llm.id_filter import with_membership
+from loadpanel.llm.id_filter import drop_ids, with_membership
 
 TEXTS = made_up_texts()
 
@@ -86,3 +86,11 @@ def test_membership_keeps_every_known_id_and_few_others(spark):
     marked = with_membership(spark.range(3000).withColumnRenamed("id", "doc_id"), ids, "doc_id", "known")
     known = {r.doc_id for r in marked.where("known").collect()}
     assert known >= set(range(0, 3000, 3)) and len(known) < 1300
+
+
+def test_dropping_ids_shuffles_no_other_rows(spark):
+    table = spark.createDataFrame([(i if i else None, "text") for i in range(2000)], "doc_id long, text string")
+    kept = drop_ids(table, spark.createDataFrame([(5,), (7,), (5,), (None,)], "doc_id long"), "doc_id")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [i for i in range(2000) if i not in (5, 7)]
+    assert kept.columns == ["doc_id", "text"]
+    assert with_membership(table, spark.createDataFrame([(5,), (7,)], "doc_id long"), "doc_id", "listed").where("listed").count() < 10
