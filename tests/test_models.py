@@ -128,3 +128,18 @@ def test_latest_weather_looks_back_for_each_measure(spark):
     hours = spark.createDataFrame([("A", at(1)), ("A", at(5)), ("A", at(5)), ("B", at(1))], "city string, timestamp_hour timestamp_ntz")
     found = {(r.city, r.timestamp_hour.hour): tuple(r)[2:] for r in latest_weather(weather, hours).collect()}
     assert found == {("A", 1): (1.0, 2.0, 3.0, 4.0, 5.0, True), ("A", 5): (9.0, 2.0, 0.0, 4.0, 5.0, False), ("B", 1): (None,) * 5 + (False,)}
+
+
+def test_trees_of_a_round_are_added_to_the_scores_once(spark):
+    stump = boosting.Tree.single(1)
+    stump.feature[0], stump.bin[0], stump.value[1:] = 0, 3, (0.5, -2.0)
+    bins = np.arange(8, dtype=np.uint8)[:, None]
+    block = boosting.pack(bins, np.zeros((8, 2)), np.zeros((8, 1)), np.ones(8), np.zeros(8, bool))
+    state = boosting._Blocks(spark)
+    state.write(spark.createDataFrame([tuple(c[0].as_py() for c in block.columns)], boosting.BLOCKS))
+    for _ in range(2):
+        state.grow({1: [stump, stump]})
+        state.add_up(lambda blocks: [np.array([len(list(blocks))])])
+    scores = [boosting.unpack(row)[1] for row in state.rows.collect()]
+    state.close()
+    assert np.concatenate(scores).tolist() == [[0, 2.0]] * 4 + [[0, -8.0]] * 4
