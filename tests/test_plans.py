@@ -1,6 +1,8 @@
 import pytest
 
 from loadpanel.plans import cleaning, features, forecasts, ingestion, profiling
+from loadpanel.plans.features import category_codes, min_max_scaling
+from loadpanel.plans.stages import LoadStages
 
 PLANS = [
     ingestion.hourly_load, ingestion.station_summary, cleaning.clean_hourly_load,
@@ -27,3 +29,14 @@ def test_station_windows_are_partitioned(spark, sf0001):
     plan = LoadStages(spark, sf0001).windowed._jdf.queryExecution().executedPlan().toString()
     assert "Window [" in plan and "hashpartitioning(customer_id" in plan
     assert "SinglePartition" not in plan
+
+
+def test_station_codes_and_scales_need_no_lags(spark, sf0001, monkeypatch):
+    modelled = {r.customer_id for r in LoadStages(spark, sf0001).modelling.select("customer_id").distinct().collect()}
+
+    def unwanted(*_):
+        raise AssertionError("lags were built")
+
+    monkeypatch.setattr("loadpanel.operators.features.lag_and_rolling", unwanted)
+    for query in (category_codes, min_max_scaling):
+        assert {r.customer_id for r in query(spark, sf0001).collect()} == modelled
