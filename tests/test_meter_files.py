@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from loadpanel.operators import ingest
-from loadpanel.sources.meter_files import meter_readings
+from loadpanel.sources.meter_files import meter_hours, meter_readings
 
 T1 = dt.datetime(2021, 2, 3, 8, 0)
 T2 = dt.datetime(2021, 2, 10, 8, 0)
@@ -115,3 +115,25 @@ def test_read_meter_csv_round_trip(spark, tmp_path):
     assert ids == {1001, 1002}
     day = [r for r in readings.collect() if r["customer_id"] == 1002 and r["slot"] == 4][0]
     assert day["ts"] == dt.datetime(2021, 1, 1, 1, 0) and day["load_kwh"] == 4.0
+
+
+def test_hours_added_up_by_line_equal_grouped_readings(spark):
+    # Made-up cells: signs, blanks, exponents, more decimals and larger numbers than the fast sum takes.
+    odd = [
+        "1002", "d,0:00,0:15,0:30,0:45,1:00,1:15,x,24:00",
+        "20210101, 0.1 ,+0.2,-0.3,.7,1e30,1,2,3", "20210102,0.12345678901234,1e-12,5.,,1d,inf,nan,0x1", "20210103,900000.1,900000.2,1e2",
+    ]
+    rows = [("in/1002.csv", T1, i, t) for i, t in enumerate(odd, start=1)]
+    lines = lines_df(spark).unionByName(spark.createDataFrame(rows, lines_df(spark).schema))
+    timed = lambda df: sorted(map(tuple, df.where("timestamp_hour is not null").select(grouped.columns).collect()))
+    grouped = ingest.reading_hours(meter_readings(lines))
+    hours = meter_hours(lines)
+    plain = lambda rows: [tuple(str(v) for v in r) for r in rows]
+    assert plain(timed(hours)) == plain(timed(grouped))
+    untimed = lambda df: {r[0]: r[1:] for r in df.where("timestamp_hour is null").groupBy("customer_id").agg(F.sum("readings"), F.sum("observed")).collect()}
+    assert untimed(hours) == untimed(grouped)
+
+
+def test_station_hours_need_no_shuffle_of_quarter_hours(spark):
+    plan = meter_hours(lines_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
