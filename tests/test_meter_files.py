@@ -128,6 +128,7 @@ def test_hours_added_up_by_line_equal_grouped_readings(spark):
     timed = lambda df: sorted(map(tuple, df.where("timestamp_hour is not null").select(grouped.columns).collect()))
     grouped = ingest.reading_hours(meter_readings(lines))
     hours = meter_hours(lines)
+    assert hours.select(grouped.columns).dtypes == grouped.dtypes
     plain = lambda rows: [tuple(str(v) for v in r) for r in rows]
     assert plain(timed(hours)) == plain(timed(grouped))
     untimed = lambda df: {r[0]: r[1:] for r in df.where("timestamp_hour is null").groupBy("customer_id").agg(F.sum("readings"), F.sum("observed")).collect()}
