@@ -91,6 +91,25 @@ def test_first_split_is_the_best_one(spark):
     assert tree.value[1:3] == pytest.approx([rest[s].sum() / (s.sum() + boosting.SHRINK) for s in (left, ~left)])
 
 
+def test_deeper_levels_add_up_left_children_only(spark, monkeypatch):
+    df, x, y = planted(spark, n=500)
+    sizes, add_up = [], boosting._Blocks.add_up
+    monkeypatch.setattr(boosting._Blocks, "add_up", lambda state, sums: (sizes.append(len(total := add_up(state, sums))), total)[1])
+    deep = mdl.preset("depth", max_depth=3, max_trees=1, side_by_side=1, step_size=1.0, min_rows=5)
+    model = mdl.fit_gbt_regressors(df, None, [deep], FEATS)[0]
+    assert [size - 2 for size in sizes[:3]] == [2 * 3 * boosting.BINS * nodes for nodes in (1, 1, 2)]
+    tree, rest = model.trees[0], y - y.mean()
+    inside = {0: np.full(len(y), True)}
+    for node in range(7):
+        if tree.feature[node] >= 0:
+            left = x[:, tree.feature[node]] <= model.edges[tree.feature[node]][tree.bin[node]]
+            inside |= {2 * node + 1: inside[node] & left, 2 * node + 2: inside[node] & ~left}
+    assert len(inside) > 7
+    for node, rows in list(inside.items())[1:]:
+        assert rows.sum() >= 5
+        assert tree.value[node] == pytest.approx(rest[rows].sum() / (rows.sum() + boosting.SHRINK))
+
+
 def test_level_classifier_probabilities(spark):
     df, _, _ = planted(spark, n=400)
     df = df.withColumn("target", F.abs(F.col("target")) * 3)
