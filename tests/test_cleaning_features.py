@@ -1,4 +1,5 @@
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,21 @@ def test_rolling_excludes_current_row(spark):
     assert [r["load_roll_mean_6h"] for r in got] == [None, 1.0, 1.5, 2.0]
 
 
+@pytest.mark.parametrize("include_current", [False, True])
+def test_long_frames_are_joined_from_short_ones(spark, include_current):
+    """Every frame against its own rows, with missing values and a long run of equal ones."""
+    values = [None if i % 11 == 3 else 1e6 + (i * 37 % 101) / 7 if i < 230 else 0.1 for i in range(420)]
+    df = hourly(spark, values).withColumn("target", F.col("load_kwh_hourly"))
+    rolled = features.lag_and_rolling(df, include_current=include_current)
+    assert "-168, -1)" not in rolled._jdf.queryExecution().optimizedPlan().toString()
+    for i, r in enumerate(rolled.orderBy("timestamp_hour").collect()):
+        for name, size in features.ROLLING.items():
+            end = i + include_current
+            frame = [v for v in values[max(end - size, 0) : end] if v is not None]
+            assert r[f"load_roll_mean_{name}"] == (pytest.approx(statistics.fmean(frame), rel=1e-12) if frame else None)
+            assert r[f"load_roll_std_{name}"] == (pytest.approx(statistics.stdev(frame), rel=1e-9, abs=0) if len(frame) > 1 else None)
+
+
 def test_lags_do_not_see_the_future(spark):
     base = [float(i % 7) for i in range(40)]
     changed = base[:30] + [99.0] * 10
