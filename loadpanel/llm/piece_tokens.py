@@ -18,12 +18,12 @@ Defined results: a null text is encoded as an empty one, which has no ids.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import re
 from array import array
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import ahocorasick
 import numpy as np
@@ -206,10 +206,15 @@ class PieceCodec:
         return [(t[1:] if t[:1] == b" " else t).decode("utf-8", "replace") for t in texts]
 
 
-@functools.lru_cache(maxsize=1)
+#: Codecs of this worker, each as long as its vocabulary is in use.
+_codecs: WeakKeyDictionary[Broadcast, PieceCodec] = WeakKeyDictionary()
+
+
 def _codec(vocabulary: Broadcast) -> PieceCodec:
     """The codec of a vocabulary, with the words it knows, for all tasks of a worker."""
-    return PieceCodec(vocabulary.value)
+    if vocabulary not in _codecs:
+        _codecs[vocabulary] = PieceCodec(vocabulary.value)
+    return _codecs[vocabulary]
 
 
 def _code_texts(vocabulary: Broadcast):

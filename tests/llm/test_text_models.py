@@ -1,5 +1,7 @@
+import gc
 import os
 import random
+import weakref
 
 import sentencepiece
 from brute_force import SCHEMA, made_up_texts, rows
@@ -97,3 +99,15 @@ def test_quotations_in_part_and_of_short_items(spark):
     found = {(r.doc_id, r.item_id): r for r in decontaminate.find_quotations(spark.createDataFrame(rows(texts), SCHEMA).coalesce(1), items).collect()}
     assert set(found) == {(i, 2 if 1000 <= i < 2000 else 1) for i in quoted} | {(3000, 3), (3002, 4)}
     assert [(found[x].first_char, found[x].end_char, found[x].edits) for x in ((3000, 3), (3002, 4))] == [(4, 25, 0), (4, 13, 0)]
+
+
+def test_a_worker_keeps_a_codec_only_while_its_vocabulary_is_in_use():
+    class Held:
+        value = piece_tokens.PieceVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], piece_tokens.MODEL))
+
+    vocabulary = Held()
+    codec = weakref.ref(piece_tokens._codec(vocabulary))
+    assert piece_tokens._codec(vocabulary) is codec()
+    del vocabulary
+    gc.collect()
+    assert codec() is None
