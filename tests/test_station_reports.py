@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,26 @@ def test_event_response_of_a_known_reduction(spark):
     found = {r.customer_id: tuple(r)[1:] for r in profiling.event_response(table, table).collect()}
     # d = 6 is a Sunday, which is compared with the other weekend days
     assert found == {1: (3, 3, 6.0, 10.0, 12.0, 40.0), 2: (2, 0, None, None, None, None)}
+
+
+def test_correlations_of_many_columns_skip_missing_values(spark):
+    """Thirteen columns with gaps, against each pair worked out by hand; a constant column has none."""
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(60, 13))
+    values[:, 12] = 4.0
+    values[::7, 2] = np.nan
+    values[1:, 5] = np.nan
+    names = [f"c{i}" for i in range(13)]
+    rows = [tuple(None if np.isnan(x) else float(x) for x in row) for row in values]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in names))
+    found = {(r.column_a, r.column_b): (r.pairs, r["corr"]) for r in profiling.correlations(df, names).collect()}
+    assert len(found) == 78
+    for (a, b), (pairs, corr) in found.items():
+        both = values[:, [names.index(a), names.index(b)]]
+        both = both[~np.isnan(both).any(axis=1)]
+        assert pairs == len(both)
+        if len(both) < 2 or "c12" in (a, b):
+            assert corr is None
+        else:
+            assert corr == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-12)
+    assert profiling.correlations(df.limit(0), names).where("pairs = 0 and corr is null").count() == 78
