@@ -140,6 +140,18 @@ def test_next_rows_equal_the_feature_table_on_a_past_hour(spark, sf0001):
             assert found[i][name] == pytest.approx(expected[i][name], rel=1e-9, abs=1e-9), name
 
 
+def test_next_hour_forecast_reads_the_meter_lines_once(spark, sf0001, monkeypatch):
+    """Fitting a model and forecasting with it share the station-hours; a small model will do here."""
+    from loadpanel.plans import modelling, stages
+
+    runs, hours = [], stages.meter_hours
+    monkeypatch.setattr(stages, "meter_hours", lambda lines: (runs.append(1), hours(lines))[1])
+    monkeypatch.setattr(modelling.ModelRun, "regression_scored", lambda run: {"persistence_24h": modelling.mdl.persistence(run.test)})
+    out = modelling.next_hour_forecast(spark, sf0001)
+    assert out.count() == out.select("customer_id").distinct().count() > 0
+    assert len(runs) == 1
+
+
 def test_latest_weather_looks_back_for_each_measure(spark):
     at = lambda h: dt.datetime(2022, 1, 1, h)
     kinds = "timestamp_hour timestamp_ntz, city string, temperature_c double, humidity_pct double, precipitation_mm double, wind_speed_kmh double, cloud_cover_pct double, is_raining boolean"
